@@ -1,8 +1,9 @@
 """Cleaning of the customer-feature tables.
 
-Each cleaner is one projection that parses every column and names the first
-rule a row breaks; kept rows have no broken rule, and the same projection
-gives the rejected rows, so cleaning and quarantine never disagree.
+Each cleaner parses every column once, then names the first rule a row
+breaks; kept rows have no broken rule, and the same projection gives the
+rejected rows, so cleaning and quarantine never disagree. Both steps are
+narrow projections: no shuffle.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ def _first_broken(checks: list[tuple[str, F.Column, F.Column]]) -> tuple[F.Colum
 
 
 def _attributes_checked(raw: DataFrame) -> DataFrame:
-    age = parsing.parse_age("Age")
+    step = raw.select("Customer_ID", "Age", "Occupation", "snapshot_date",
+                      parsing.parse_age("Age").alias("_age"))
+    age = F.col("_age")
     age_bad = F.col("Age").isNull() | age.isNull() | (age > 130) | (age < 0)
     rule, raw_value = _first_broken([("Age", age_bad, F.col("Age"))])
-    return raw.select(
+    return step.select(
         "Customer_ID",
         age.alias("Age"),
         parsing.category_or_unknown("Occupation").alias("Occupation"),
@@ -48,29 +51,43 @@ def clean_attributes(raw: DataFrame) -> DataFrame:
 
 
 def _financials_checked(raw: DataFrame) -> DataFrame:
+    # Parse each column once; rules then test the parsed columns, so no
+    # parsing expression is repeated inside the rule chain.
     parsed: dict[str, F.Column] = {}
-    checks: list[tuple[str, F.Column, F.Column]] = []
     for c in schemas.WHOLE_AMOUNT_COLUMNS:
         parsed[c] = parsing.parse_whole_amount(c)
+    for c in schemas.COUNT_BOUNDS:
+        parsed[c] = parsing.parse_count(c)
+    for c in schemas.AMOUNT_COLUMNS:
+        parsed[c] = parsing.parse_amount(c)
+    for c in schemas.REQUIRED_CATEGORY_COLUMNS:
+        parsed[c] = parsing.category_or_unknown(c)
+    parsed["Credit_History_Age_Num"] = parsing.duration_to_days("Credit_History_Age")
+    step = raw.select(
+        *[F.col(c) for c in raw.columns],
+        *[expr.alias(f"_p_{c}") for c, expr in parsed.items()],
+    )
+    checks: list[tuple[str, F.Column, F.Column]] = []
     for c, bound in schemas.COUNT_BOUNDS.items():
-        v = parsing.parse_count(c)
-        parsed[c] = v
+        v = F.col(f"_p_{c}")
         checks.append((c, v.isNull() | (v < 0) | (v > bound), F.col(c)))
     for c in schemas.AMOUNT_COLUMNS:
-        v = parsing.parse_amount(c)
-        bad = v.isNull() | (v < 0)
-        parsed[c] = parsing.parse_truncated_amount(c) if c in schemas.TRUNCATED_AMOUNT_COLUMNS else v
-        checks.append((c, bad, F.col(c)))
+        v = F.col(f"_p_{c}")
+        checks.append((c, v.isNull() | (v < 0), F.col(c)))
     for c in schemas.REQUIRED_CATEGORY_COLUMNS:
-        parsed[c] = parsing.category_or_unknown(c)
         checks.append((c, F.col(c).isNull(), F.col(c)))
-    parsed["Credit_History_Age_Num"] = parsing.duration_to_days("Credit_History_Age")
     rule, raw_value = _first_broken(checks)
     out = []
     for field in schemas.CLEAN_FINANCIALS.fields:
-        expr = parsed.get(field.name, F.col(field.name))
-        out.append(expr.cast(field.dataType).alias(field.name))
-    return raw.select(*out, rule.alias(_RULE), raw_value.alias(_RAW))
+        name = field.name
+        if name in schemas.TRUNCATED_AMOUNT_COLUMNS:
+            expr = F.col(f"_p_{name}").try_cast("int")
+        elif name in parsed:
+            expr = F.col(f"_p_{name}")
+        else:
+            expr = F.col(name)
+        out.append(expr.cast(field.dataType).alias(name))
+    return step.select(*out, rule.alias(_RULE), raw_value.alias(_RAW))
 
 
 def clean_financials(raw: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def build_store(spark: SparkSession, branch: FeatureBranch, silver: dict[str, Da
 
 def silver_row_counts(silver: dict[str, DataFrame]) -> DataFrame:
     """Rows of each written silver table, one row per table."""
-    parts = [df.select(F.lit(name).alias("table_name")).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
              for name, df in silver.items()]
     out = parts[0]
     for p in parts[1:]:
