@@ -241,3 +241,5 @@ FROM silver_dpd WHERE mob = 6
 APPROX_OVERDUE_EXACT_SQL = f"""{DEDUPLICATED_SILVER_CTE}
 SELECT snapshot_date, overdue_amt FROM silver_dpd WHERE overdue_amt > 0
 """
+
+MONTH_RERUN_OVERWRITE_SQL = f"{LABELS_CTE} SELECT * FROM labels WHERE snapshot_date <> DATE '2024-06-01'"

@@ -57,6 +57,29 @@ def write_months(
     return counts
 
 
+def replace_partitions(df: DataFrame, root: str, column: str, values: Sequence) -> dict:
+    """Replace the listed values' partitions of a table partitioned by ``column``.
+
+    Partitions of other values are untouched; a listed value with no rows in
+    ``df`` is emptied. Rows per value are observed during the write.
+    """
+    values = list(values)
+    if not values:
+        return {}
+    observation = Observation(f"parts_{abs(hash((root, column))) % 10**9}")
+    metrics = [F.count_if(F.col(column) == F.lit(v)).alias(f"v{i}") for i, v in enumerate(values)]
+    rows = df.where(F.col(column).isin(values)).observe(observation, *metrics)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(root)
+    counts = {v: int(observation.get.get(f"v{i}", 0) or 0) for i, v in enumerate(values)}
+    missing = [v for v, n in counts.items() if n == 0]
+    if missing:
+        inner = T.StructType([f for f in df.schema.fields if f.name != column])
+        empty = df.sparkSession.createDataFrame([], inner)
+        for v in missing:
+            empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{column}={v}")
+    return counts
+
+
 def clear_months(
     spark: SparkSession, root: str, schema: T.StructType, months: Sequence[dt.date], partition: str = PARTITION
 ) -> None:
