@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -42,8 +42,17 @@ SUMMARY = T.StructType([
 
 
 def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
+    """Per-partition summary function; self-contained so it ships to any worker by value."""
+
+    def reduce(counters: dict, size: int) -> dict:
+        # Keep at most `size` counters: subtract the (size+1)-th largest count from all.
+        if len(counters) <= size:
+            return counters
+        cut = sorted(counters.values(), reverse=True)[size]
+        return {key: n - cut for key, n in counters.items() if n > cut}
+
+    def summarise(batches):
+        counters: dict = {}
         total = 0
         for batch in batches:
             keys = batch["key"].dropna()
@@ -51,8 +60,8 @@ def _misra_gries(k: int):
             for key, n in keys.value_counts(sort=False).items():
                 counters[key] = counters.get(key, 0) + int(n)
             if len(counters) > 2 * k:
-                counters = _reduce(counters, k)
-        counters = _reduce(counters, k)
+                counters = reduce(counters, k)
+        counters = reduce(counters, k)
         rows = pd.DataFrame({"key": list(counters), "count": list(counters.values())}, columns=["key", "count"])
         rows["count"] = rows["count"].astype("int64")
         rows["total"] = pd.Series([None] * len(rows), dtype="Int64")
@@ -62,14 +71,6 @@ def _misra_gries(k: int):
     return summarise
 
 
-def _reduce(counters: dict[str, int], k: int) -> dict[str, int]:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all."""
-    if len(counters) <= k:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[k]
-    return {key: n - cut for key, n in counters.items() if n > cut}
-
-
 def heavy_hitters(df: DataFrame, key: str, share: float, k: int = 10000) -> DataFrame:
     """Keys holding at least about ``share`` of all non-NULL rows, with estimated counts.
 
