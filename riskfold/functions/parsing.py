@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Wide enough for any realistic amount while keeping 18 decimals exact.
 EXACT = "decimal(38,18)"
 
@@ -22,17 +21,16 @@ def _text(c: Column | str) -> Column:
     return col.cast("string")
 
 
-def exact_number(text: Column) -> Column:
-    """Parse text that is a whole number as an exact decimal; NULL otherwise."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(EXACT))
+# Text = junk + number + junk, the junk holding no digit. Extracting the
+# number with one anchored pattern is the same as stripping the junk and then
+# testing the rest, with one regular expression instead of three.
+_WHOLE_AMOUNT = r"^([+-]?[0-9]+(?:\.[0-9]+)?)[^0-9]*$"
+_AMOUNT = r"^[^0-9]*([0-9]+(?:\.[0-9]+)?)[^0-9]*$"
 
 
-def strip_trailing_non_digits(c: Column | str) -> Column:
-    return F.regexp_replace(_text(c), r"[^0-9]+$", "")
-
-
-def strip_leading_non_digits(c: Column | str) -> Column:
-    return F.regexp_replace(_text(c), r"^[^0-9]+", "")
+def _extracted_number(c: Column | str, pattern: str) -> Column:
+    found = F.regexp_extract(_text(c), pattern, 1)
+    return F.when(found != "", found.try_cast(EXACT))
 
 
 def parse_whole_amount(c: Column | str) -> Column:
@@ -41,16 +39,20 @@ def parse_whole_amount(c: Column | str) -> Column:
     ``'52312.68_'`` gives 52313.0, ``'-7.5'`` gives -8.0, and text that is
     not a number (``'_500'``, ``'1,200'``) gives NULL.
     """
-    return F.round(exact_number(strip_trailing_non_digits(c)), 0).try_cast("double")
+    return F.round(_extracted_number(c, _WHOLE_AMOUNT), 0).try_cast("double")
 
 
 def parse_count(c: Column | str) -> Column:
     """Keep only digits and dots and round to an int; NULL when not a number.
 
     The sign is lost on purpose, so ``'-1'`` reads as 1; ``'10.5'`` rounds to 11.
+    After the strip only digits and dots remain, so the number test is a
+    decimal cast plus a dot at neither end.
     """
     kept = F.regexp_replace(_text(c), r"[^0-9.]+", "")
-    return F.round(exact_number(kept), 0).try_cast("int")
+    dotted_end = kept.startswith(".") | kept.endswith(".")
+    number = F.when(~dotted_end, kept.try_cast(EXACT))
+    return F.round(number, 0).try_cast("int")
 
 
 def parse_amount(c: Column | str) -> Column:
@@ -59,14 +61,12 @@ def parse_amount(c: Column | str) -> Column:
     ``'__10000__'`` gives 10000.0, ``'-4.14'`` gives 4.14 and ``'.5'`` gives 5.0;
     text that is still not a number afterwards gives NULL.
     """
-    stripped = strip_leading_non_digits(strip_trailing_non_digits(c))
-    return F.round(exact_number(stripped), 2).try_cast("double")
+    return F.round(_extracted_number(c, _AMOUNT), 2).try_cast("double")
 
 
 def parse_truncated_amount(c: Column | str) -> Column:
     """``parse_amount`` then truncated toward zero to an int (11.97 gives 11)."""
-    stripped = strip_leading_non_digits(strip_trailing_non_digits(c))
-    return F.round(exact_number(stripped), 2).try_cast("int")
+    return parse_amount(c).try_cast("int")
 
 
 def parse_age(c: Column | str) -> Column:
@@ -97,7 +97,9 @@ def duration_to_days(c: Column | str) -> Column:
 
 
 def starts_with_letter(c: Column | str) -> Column:
-    return _text(c).rlike(r"^[A-Za-z]")
+    """True when the first character is an ASCII letter (a code point test, no regex)."""
+    code = F.ascii(_text(c))
+    return F.coalesce(code.between(65, 90) | code.between(97, 122), F.lit(False))
 
 
 def category_or_unknown(c: Column | str) -> Column:

@@ -1,9 +1,9 @@
 """Cleaning of the customer-feature tables.
 
-Each cleaner parses every column once, then names the first rule a row
-breaks; kept rows have no broken rule, and the same projection gives the
-rejected rows, so cleaning and quarantine never disagree. Both steps are
-narrow projections: no shuffle.
+Each cleaner is a filter and a projection built from one set of rules: kept
+rows pass every rule, and the rejected rows (with the first rule broken) come
+from the same rules, so cleaning and quarantine never disagree. Both are
+narrow: no shuffle.
 """
 
 from __future__ import annotations
@@ -14,105 +14,100 @@ from pyspark.sql import functions as F
 from riskfold import schemas
 from riskfold.functions import parsing
 
-_RULE = "_rule"
-_RAW = "_raw"
-
-
 def _first_broken(checks: list[tuple[str, F.Column, F.Column]]) -> tuple[F.Column, F.Column]:
-    """(rule, raw_value) of the first failing check; NULL rule when all pass."""
+    """(rule, raw_value) of the first failing check; NULL rule when all pass.
+
+    ``checks`` holds (name, passes, raw text); ``passes`` is never NULL.
+    """
     rule = F.lit(None).cast("string")
     raw = F.lit(None).cast("string")
-    for name, failed, raw_value in reversed(checks):
-        rule = F.when(failed, F.lit(name)).otherwise(rule)
-        raw = F.when(failed, raw_value.cast("string")).otherwise(raw)
+    for name, passes, raw_value in reversed(checks):
+        rule = F.when(~passes, F.lit(name)).otherwise(rule)
+        raw = F.when(~passes, raw_value.cast("string")).otherwise(raw)
     return rule, raw
 
 
-def _attributes_checked(raw: DataFrame) -> DataFrame:
-    step = raw.select("Customer_ID", "Age", "Occupation", "snapshot_date",
-                      parsing.parse_age("Age").alias("_age"))
-    age = F.col("_age")
-    age_bad = F.col("Age").isNull() | age.isNull() | (age > 130) | (age < 0)
-    rule, raw_value = _first_broken([("Age", age_bad, F.col("Age"))])
-    return step.select(
-        "Customer_ID",
-        age.alias("Age"),
-        parsing.category_or_unknown("Occupation").alias("Occupation"),
-        "snapshot_date",
-        rule.alias(_RULE),
-        raw_value.alias(_RAW),
-    )
+def _all_pass(checks: list[tuple[str, F.Column, F.Column]]) -> F.Column:
+    out = F.lit(True)
+    for _, passes, _ in checks:
+        out = out & passes
+    return out
+
+
+def _within(v: F.Column, low: int, high: int | None = None) -> F.Column:
+    """True when ``v`` is present and inside [low, high]; never NULL."""
+    cond = v >= low if high is None else v.between(low, high)
+    return F.coalesce(cond, F.lit(False))
+
+
+def _attribute_parts(raw: DataFrame) -> tuple[dict[str, F.Column], list]:
+    age = parsing.parse_age("Age")
+    outputs = {
+        "Customer_ID": F.col("Customer_ID"),
+        "Age": age,
+        "Occupation": parsing.category_or_unknown("Occupation"),
+        "snapshot_date": F.col("snapshot_date"),
+    }
+    checks = [("Age", _within(age, 0, 130), F.col("Age"))]
+    return outputs, checks
 
 
 def clean_attributes(raw: DataFrame) -> DataFrame:
     """Parse age (0 to 130), normalise occupation, drop Name and SSN."""
-    cols = [f.name for f in schemas.CLEAN_ATTRIBUTES.fields]
-    return _attributes_checked(raw).where(F.col(_RULE).isNull()).select(*cols)
+    outputs, checks = _attribute_parts(raw)
+    return raw.where(_all_pass(checks)).select(
+        *[outputs[f.name].cast(f.dataType).alias(f.name) for f in schemas.CLEAN_ATTRIBUTES.fields]
+    )
 
 
-def _financials_checked(raw: DataFrame) -> DataFrame:
-    # Parse each column once; rules then test the parsed columns, so no
-    # parsing expression is repeated inside the rule chain.
+def _financial_parts(raw: DataFrame) -> tuple[dict[str, F.Column], list]:
     parsed: dict[str, F.Column] = {}
+    checks: list[tuple[str, F.Column, F.Column]] = []
     for c in schemas.WHOLE_AMOUNT_COLUMNS:
         parsed[c] = parsing.parse_whole_amount(c)
-    for c in schemas.COUNT_BOUNDS:
+    for c, bound in schemas.COUNT_BOUNDS.items():
         parsed[c] = parsing.parse_count(c)
+        checks.append((c, _within(parsed[c], 0, bound), F.col(c)))
     for c in schemas.AMOUNT_COLUMNS:
-        parsed[c] = parsing.parse_amount(c)
+        amount = parsing.parse_amount(c)
+        checks.append((c, _within(amount, 0), F.col(c)))
+        parsed[c] = amount.try_cast("int") if c in schemas.TRUNCATED_AMOUNT_COLUMNS else amount
     for c in schemas.REQUIRED_CATEGORY_COLUMNS:
         parsed[c] = parsing.category_or_unknown(c)
+        checks.append((c, F.col(c).isNotNull(), F.col(c)))
     parsed["Credit_History_Age_Num"] = parsing.duration_to_days("Credit_History_Age")
-    step = raw.select(
-        *[F.col(c) for c in raw.columns],
-        *[expr.alias(f"_p_{c}") for c, expr in parsed.items()],
-    )
-    checks: list[tuple[str, F.Column, F.Column]] = []
-    for c, bound in schemas.COUNT_BOUNDS.items():
-        v = F.col(f"_p_{c}")
-        checks.append((c, v.isNull() | (v < 0) | (v > bound), F.col(c)))
-    for c in schemas.AMOUNT_COLUMNS:
-        v = F.col(f"_p_{c}")
-        checks.append((c, v.isNull() | (v < 0), F.col(c)))
-    for c in schemas.REQUIRED_CATEGORY_COLUMNS:
-        checks.append((c, F.col(c).isNull(), F.col(c)))
-    rule, raw_value = _first_broken(checks)
-    out = []
-    for field in schemas.CLEAN_FINANCIALS.fields:
-        name = field.name
-        if name in schemas.TRUNCATED_AMOUNT_COLUMNS:
-            expr = F.col(f"_p_{name}").try_cast("int")
-        elif name in parsed:
-            expr = F.col(f"_p_{name}")
-        else:
-            expr = F.col(name)
-        out.append(expr.cast(field.dataType).alias(name))
-    return step.select(*out, rule.alias(_RULE), raw_value.alias(_RAW))
+    outputs = {f.name: parsed.get(f.name, F.col(f.name)) for f in schemas.CLEAN_FINANCIALS.fields}
+    return outputs, checks
 
 
 def clean_financials(raw: DataFrame) -> DataFrame:
     """Parse dirty numbers, bound counts, credit history in days, normalise categories.
 
     A row must pass every dropping rule: counts within their bounds, amounts
-    parsable, Credit_Mix and Payment_Behaviour present.
+    parsable, Credit_Mix and Payment_Behaviour present. Each rule refers to
+    its parsed value once, so the filter parses every column at most once.
     """
-    cols = [f.name for f in schemas.CLEAN_FINANCIALS.fields]
-    return _financials_checked(raw).where(F.col(_RULE).isNull()).select(*cols)
+    outputs, checks = _financial_parts(raw)
+    return raw.where(_all_pass(checks)).select(
+        *[outputs[f.name].cast(f.dataType).alias(f.name) for f in schemas.CLEAN_FINANCIALS.fields]
+    )
 
 
 def rejected_rows(raw_attributes: DataFrame, raw_financials: DataFrame) -> DataFrame:
     """Rows the two cleaners drop, with the first rule each breaks and its raw text."""
-    def rejects(checked: DataFrame, source: str) -> DataFrame:
-        return checked.where(F.col(_RULE).isNotNull()).select(
+    def rejects(raw: DataFrame, parts, source: str) -> DataFrame:
+        _, checks = parts(raw)
+        rule, raw_value = _first_broken(checks)
+        return raw.where(~_all_pass(checks)).select(
             F.lit(source).alias("source"),
             "Customer_ID",
             "snapshot_date",
-            F.col(_RULE).alias("rule"),
-            F.col(_RAW).alias("raw_value"),
+            rule.alias("rule"),
+            raw_value.alias("raw_value"),
         )
 
-    return rejects(_attributes_checked(raw_attributes), "features_attributes").unionByName(
-        rejects(_financials_checked(raw_financials), "features_financials")
+    return rejects(raw_attributes, _attribute_parts, "features_attributes").unionByName(
+        rejects(raw_financials, _financial_parts, "features_financials")
     )
 
 
