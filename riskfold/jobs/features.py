@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskfold import schemas
 from riskfold.jobs import ledger as ledger_jobs
-from riskfold.operators import cleaning, encoding, monitoring
+from riskfold.operators import asof, cleaning, encoding, monitoring
 from riskfold.operators import features as feature_ops
 from riskfold.plans import features as feature_plan
 from riskfold.sources import stores, tables, workspace
@@ -208,3 +208,35 @@ def stable_vocabulary_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     extended = encoding.extend_vocabulary(saved, values.where(F.col("snapshot_date") >= cutoff).select("column_name", "value"))
     stores.write_table(extended, f"{root}/v2")
     return stores.read_table(spark, f"{root}/v2", schemas.VOCABULARY).select("column_name", "value", "code")
+
+
+def point_in_time_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label rows with each customer's features as they stood at the label's snapshot.
+
+    For every label row: the newest cleaned financials, attributes and
+    clickstream rows dated at or before the label's snapshot_date (categories
+    encoded), with the date each came from. Unlike the feature store, no
+    feature can come from after the label, so models trained on it do not see
+    the future.
+    """
+    labels = ledger_jobs.label_rows(spark, tables_dir)
+    fin, attr = _clean_fin(spark, tables_dir), _clean_attr(spark, tables_dir)
+    vocabulary = feature_ops.fit_feature_vocabulary(fin, attr)
+    sizes = encoding.vocabulary_sizes(vocabulary)
+    fin = encoding.encode(fin, vocabulary, schemas.FINANCIAL_CATEGORY_COLUMNS, sizes)
+    attr = encoding.encode(attr, vocabulary, schemas.ATTRIBUTE_CATEGORY_COLUMNS, sizes)
+    fin_cols = [f.name for f in schemas.ENCODED_FINANCIALS.fields if f.name not in ("Customer_ID", "snapshot_date")]
+    lookups = [
+        asof.as_of_lookup(labels, fin, "Customer_ID", "snapshot_date", "snapshot_date", fin_cols, "financials_date"),
+        asof.as_of_lookup(labels, attr, "Customer_ID", "snapshot_date", "snapshot_date", ["Age", "Occupation"], "attributes_date"),
+        asof.as_of_lookup(labels, _clicks(spark, tables_dir), "Customer_ID", "snapshot_date", "snapshot_date",
+                          schemas.FEATURE_COLUMNS, "clickstream_date"),
+    ]
+    out = labels
+    for lookup in lookups:
+        out = out.join(lookup, ["Customer_ID", "snapshot_date"], "left")
+    return out.select(
+        "loan_id", "Customer_ID", "label", "label_def", "snapshot_date",
+        "financials_date", *fin_cols, "attributes_date", "Age", "Occupation",
+        "clickstream_date", *schemas.FEATURE_COLUMNS,
+    )

@@ -166,11 +166,16 @@ def passing_rows(ledger: DataFrame) -> DataFrame:
 def snapshot_gaps(ledger: DataFrame) -> DataFrame:
     """Months missing between each loan's earliest and latest month-start snapshot.
 
-    A window over each loan (never a hot key) compares every month-start
-    snapshot with the one before it; repeats give no gap, and the months
-    strictly between two consecutive snapshots are generated.
+    Repeated rows are collapsed first (map-side, before any shuffle), so the
+    window over each loan sees at most one row per month however many copies
+    arrive; it compares every month-start snapshot with the one before it and
+    generates the months strictly between them.
     """
-    starts = ledger.where(calendar.is_month_start("snapshot_date")).select("loan_id", "snapshot_date")
+    starts = (
+        ledger.where(calendar.is_month_start("snapshot_date"))
+        .select("loan_id", "snapshot_date")
+        .distinct()
+    )
     w = Window.partitionBy("loan_id").orderBy("snapshot_date")
     prev = F.lag("snapshot_date").over(w)
     pairs = starts.select("loan_id", "snapshot_date", prev.alias("prev"))

@@ -204,3 +204,29 @@ def test_arrival_counts(spark):
     got = portfolio.arrival_counts(ledger_rows(spark, rows)).collect()
     # Arriving 31 days after the snapshot is on time, 32 days is late.
     assert [(r.snapshot_month, r.on_time_rows, r.late_rows) for r in got] == [(D(2023, 1, 1), 2, 1)]
+
+
+def test_as_of_lookup_against_brute_force(spark):
+    import random
+
+    from riskfold.operators.asof import as_of_lookup
+
+    rng = random.Random(3)
+    days = [D(2023, m, 1) for m in range(1, 13)]
+    facts = [(f"C{rng.randint(0, 5)}", rng.choice(days + [None]), rng.randint(0, 99)) for _ in range(60)]
+    # A hot key: many probe rows on few dates.
+    probes = [("C0", rng.choice(days)) for _ in range(300)] + [(f"C{rng.randint(0, 7)}", rng.choice(days)) for _ in range(40)]
+    got = as_of_lookup(
+        spark.createDataFrame(probes, "k string, t date"),
+        spark.createDataFrame(facts, "k string, ft date, v int"),
+        "k", "t", "ft", ["v"], "found_date",
+    ).collect()
+    expected = {}
+    for k, t in set(probes):
+        older = [(ft, v) for fk, ft, v in facts if fk == k and ft is not None and ft <= t]
+        if older:
+            best_date = max(ft for ft, _ in older)
+            expected[(k, t)] = (best_date, max(v for ft, v in older if ft == best_date))
+        else:
+            expected[(k, t)] = (None, None)
+    assert {(r.k, r.t): (r.found_date, r.v) for r in got} == expected
