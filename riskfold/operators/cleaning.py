@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskfold import schemas
 from riskfold.functions import parsing
@@ -111,6 +112,29 @@ def rejected_rows(raw_attributes: DataFrame, raw_financials: DataFrame) -> DataF
     )
 
 
+def enforce_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
+    """Cast the listed columns in place; other columns pass unchanged.
+
+    Bad text gives NULL instead of failing (also under ANSI mode). Text bound
+    for an integral type goes through an exact decimal first, so '3.0' gives
+    3 and '3.9' truncates to 3, as a plain cast of a number would. A listed
+    column missing from ``df`` is an error.
+    """
+    missing = [c for c in types if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns not found: {missing}")
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+    def cast(name: str) -> F.Column:
+        target = types[name]
+        col = F.col(name)
+        if isinstance(target, integral) and isinstance(df.schema[name].dataType, T.StringType):
+            return F.trim(col).try_cast("decimal(38,10)").try_cast(target).alias(name)
+        return col.try_cast(target).alias(name)
+
+    return df.select(*[cast(c) if c in types else F.col(c) for c in df.columns])
+
+
 def clean_clickstream(raw: DataFrame) -> DataFrame:
     """Declared types for the clickstream history; drops nothing, keeps negatives."""
     return raw.select(

@@ -15,6 +15,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,7 +72,7 @@ def finished_months(spark: SparkSession, branch: LabelBranch, layer: str) -> set
     """Months whose ``layer`` write has committed, from the manifest (one row per month)."""
     try:
         done = spark.read.schema(MANIFEST).parquet(branch.manifest)
-    except Exception:  # no manifest yet: nothing finished
+    except AnalysisException:  # no manifest yet: nothing finished
         return set()
     rows = done.where(F.col("layer") == layer).select("snapshot_date").distinct().collect()
     return {r["snapshot_date"] for r in rows}
@@ -155,8 +156,8 @@ def run_label_backfill(
 def layer_row_counts(spark: SparkSession, branch: LabelBranch, start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Rows per layer and requested month as stored, months with no rows included as 0.
 
-    Counts are partial aggregates per store; the month list is the requested
-    range, broadcast by construction (one row per month).
+    Counts are partial aggregates per store, at most one row per requested
+    month, so broadcasting them to the month list is bounded by construction.
     """
     spine = calendar.month_spine(spark, start, end)
     months = calendar.month_starts(start, end)
@@ -170,7 +171,7 @@ def layer_row_counts(spark: SparkSession, branch: LabelBranch, start: str | dt.d
             .agg(F.count(F.lit(1)).alias("rows"))
         )
         parts.append(
-            F.broadcast(spine).join(counted, "snapshot_date", "left").select(
+            spine.join(F.broadcast(counted), "snapshot_date", "left").select(
                 F.lit(layer).alias("layer"), "snapshot_date", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
             )
         )

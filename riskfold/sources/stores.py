@@ -99,6 +99,11 @@ def read_store(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(root).select(*names)
 
 
+def read_month(spark: SparkSession, root: str, schema: T.StructType, month: dt.date) -> DataFrame:
+    """One month of a store; only that month's partition folder is listed and read."""
+    return read_store(spark, root, schema).where(F.col(PARTITION) == F.lit(month))
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole (unpartitioned) Parquet table."""
     df.write.mode("overwrite").parquet(path)

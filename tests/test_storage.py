@@ -91,3 +91,72 @@ def tables_dir(sf):
     import os
 
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
+def test_backfill_equals_single_months_combined(spark, tmp_path):
+    ledger = tables.loan_daily(spark, tables_dir("sf0.001"))
+    whole = backfill.LabelBranch(str(tmp_path / "whole"))
+    backfill.run_label_backfill(ledger, whole, "2023-01-01", "2023-06-01")
+    single = backfill.LabelBranch(str(tmp_path / "single"))
+    for m in ("2023-03-01", "2023-01-01", "2023-06-01", "2023-02-01", "2023-05-01", "2023-04-01"):
+        backfill.run_label_backfill(ledger, single, m, m)
+    for read in (backfill.read_bronze, backfill.read_silver, backfill.read_labels):
+        assert bag(read(spark, whole).collect()) == bag(read(spark, single).collect())
+
+
+def test_datamart_rerun_leaves_every_store_unchanged(spark, tmp_path):
+    import os
+
+    from riskfold.plans import datamart
+    from riskfold.plans import features as feature_plan
+
+    d = tables_dir("sf0.001")
+    root = str(tmp_path / "mart")
+    feature_tables = {stem: tables.read_table(spark, d, t) for stem, t in schemas.STEM_TABLES.items()}
+    datamart.run_datamart(spark, tables.loan_daily(spark, d), feature_tables, root, "2023-01-01", "2024-12-01")
+    branch = feature_plan.FeatureBranch(root)
+    paths = [backfill.LabelBranch(root).bronze, backfill.LabelBranch(root).silver, backfill.LabelBranch(root).gold,
+             branch.store, branch.vocabulary, branch.rejected] + [branch.silver(n) for n in feature_plan.SILVER_SCHEMAS]
+
+    def snapshot():
+        return {p: bag(spark.read.parquet(p).collect()) for p in paths}
+
+    first = snapshot()
+    datamart.run_datamart(spark, tables.loan_daily(spark, d), feature_tables, root, "2023-01-01", "2024-12-01")
+    assert snapshot() == first
+    assert all(os.path.isdir(p) for p in paths)
+    names = spark.read.parquet(branch.silver("features_attributes")).columns
+    assert "Name" not in names and "SSN" not in names
+
+
+def test_land_csv_folder_by_stem(spark, tmp_path):
+    from riskfold.sources import landing_folder
+
+    folder = tmp_path / "data"
+    folder.mkdir()
+    # Made-up CSV drops, one of them a ledger landed elsewhere.
+    (folder / "features_attributes.csv").write_text('Customer_ID,Name,Age\nC1,"Doe, J",34_\nC2,,\n')
+    (folder / "feature_clickstream.csv").write_text("fe_1,Customer_ID\n5,C1\n")
+    (folder / "lms_loan_daily.csv").write_text("loan_id\nL1\n")
+    (folder / "readme.txt").write_text("not a table")
+    landed = landing_folder.land_csv_folder(spark, str(folder), str(tmp_path / "bronze"), {}, skip=["lms_loan_daily"])
+    assert sorted(landed) == ["feature_clickstream", "features_attributes"]
+    rows = sorted(tuple(r) for r in landed["features_attributes"].collect())
+    assert rows == [("C1", "Doe, J", "34_"), ("C2", None, None)]
+
+
+def test_enforce_types_truncates_and_nulls(spark):
+    from riskfold.operators.cleaning import enforce_types
+
+    df = spark.createDataFrame([("3.0", "x", "2023-01-05"), ("3.9", "y", "bad"), ("abc", None, None)],
+                               "n string, s string, d string")
+    out = enforce_types(df, {"n": T.IntegerType(), "d": T.DateType()})
+    assert out.columns == ["n", "s", "d"]
+    assert [tuple(r) for r in out.collect()] == [(3, "x", D(2023, 1, 5)), (3, "y", None), (None, None, None)]
+
+
+def test_read_month_prunes(spark, tmp_path):
+    root = str(tmp_path / "store")
+    df = spark.createDataFrame([("a", D(2023, 1, 1)), ("b", D(2023, 2, 1))], SCHEMA)
+    stores.write_months(df, root, [D(2023, 1, 1), D(2023, 2, 1)])
+    assert [r.k for r in stores.read_month(spark, root, SCHEMA, D(2023, 2, 1)).collect()] == ["b"]

@@ -100,3 +100,18 @@ def test_landing_stream_ingests_each_file_once(spark, tmp_path):
     assert again == got
     quarantine = spark.read.parquet(os.path.join(root, "quarantine")).collect()
     assert [(r.line, r.reason) for r in quarantine] == [("C3", "field_count")]
+
+
+def test_arrival_counts_survive_restart(spark, tmp_path):
+    from riskfold.operators import portfolio
+
+    raw = tables.loan_daily(spark, tables_dir())
+    feed = str(tmp_path / "feed")
+    split_feed(raw, feed, 3, "ingested_at")
+    src, root = str(tmp_path / "src"), str(tmp_path / "out")
+    for i in (1, 2):
+        spark.read.schema(schemas.LOAN_DAILY).parquet(f"{feed}/part{i:03d}").write.mode("append").parquet(src)
+    ledger_stream.run_arrival_counts(spark, src, root)
+    spark.read.schema(schemas.LOAN_DAILY).parquet(f"{feed}/part003").write.mode("append").parquet(src)
+    got = ledger_stream.run_arrival_counts(spark, src, root)
+    assert bag(got.collect()) == bag(portfolio.arrival_counts(raw).collect())
