@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature jobs, used by the tests.
+"""Check SQL (DuckDB dialect) for the feature jobs: what each job returns, used by the tests.
 
 The cleaning rules are written once as SQL expression templates and composed
 into CTEs; every constant is one complete query over the raw tables.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landing jobs, used by the tests.
+"""Check SQL (DuckDB dialect) for the landing jobs: what each job returns, used by the tests.
 
 Fields are counted as commas outside quoted segments plus one; a line is
 well formed when its quotes pair up and its count equals its header's.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ledger jobs, used by the tests.
+"""Check SQL (DuckDB dialect) for the ledger jobs: what each job returns, used by the tests.
 
 Each constant states what its job returns over the raw tables registered as
 views under their own names. Shared steps are CTE fragments composed below.

@@ -14,11 +14,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold import schemas
+from riskfold.sources import workspace
 
 # Numeric feature-store columns used as model inputs (codes included).
 MODEL_FEATURES = [f.name for f in schemas.FEATURE_STORE.fields if f.name not in ("Customer_ID", "snapshot_date")]
@@ -105,11 +106,21 @@ def score(model: PipelineModel, store: DataFrame) -> DataFrame:
 def rank_descending(df: DataFrame, score_col: str, tie_cols: Sequence[str]) -> DataFrame:
     """Exact global rank 1..n by descending score, ties by ``tie_cols`` ascending.
 
-    A distributed sort (range partitioning) followed by ``zipWithIndex``,
-    which counts rows per sorted partition and numbers each partition from
-    its offset, so no single task ever holds all rows.
+    A distributed sort (range partitioning) tags each row with its partition
+    and its position inside it; the tagged rows are checkpointed so the
+    numbering is fixed. Each partition's offset comes from a one-row-per-
+    partition count, broadcast back. No task ever holds all rows, and no
+    Python runs per row.
     """
-    ordered = df.orderBy(F.col(score_col).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_cols])
-    schema = T.StructType(ordered.schema.fields + [T.StructField("risk_rank", T.LongType())])
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return df.sparkSession.createDataFrame(numbered, schema)
+    workspace.shared_root(df.sparkSession)
+    order = [F.col(score_col).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_cols]]
+    tagged = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    ).checkpoint()
+    per_partition = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_partition.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return tagged.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.col("_offset") + position + 1).alias("risk_rank")
+    )

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB on the same tables.
+"""Every job that has check SQL returns the same rows as DuckDB on the same tables.
 
 Runs over the small tables with NULLs, repeats and repeated keys, and over
 the smallest scale.
