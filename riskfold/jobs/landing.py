@@ -16,11 +16,15 @@ ATTRIBUTE_COLUMNS = ["Customer_ID", "Name", "Age", "SSN", "Occupation", "snapsho
 def ingest_landing(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Land each file stem as a bronze table and quarantine malformed lines.
 
+    Lines are parsed once into a staging table partitioned by stem; the
+    quarantine and every stem's bronze table then read only their part of it.
     Writes ``<root>/bronze/<stem>`` (the header's columns as text, plus file
     lineage) and ``<root>/quarantine``. Returns well-formed rows per stem, as
     counted from the written bronze tables.
     """
-    parsed = landing.data_lines(lines)
+    staged = os.path.join(root, "_parsed")
+    landing.data_lines(lines).write.mode("overwrite").partitionBy("stem").parquet(staged)
+    parsed = spark.read.parquet(staged)
     columns = landing.header_columns(lines)
     stores.write_table(landing.quarantined(parsed), os.path.join(root, "quarantine"))
     counts = []

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskfold.functions import calendar
 from riskfold.operators import labels as label_ops
 from riskfold.operators import ledger as ledger_ops
 from riskfold.operators import portfolio
@@ -37,7 +38,7 @@ def label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_month_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the ledger as one bronze slice per requested month; return the slices read back."""
     branch = backfill.LabelBranch(workspace.new_run_dir(spark, "ledger_landing"))
-    backfill.land_ledger(_ledger(spark, tables_dir), branch, backfill.calendar.month_starts(START, END))
+    backfill.land_ledger(_ledger(spark, tables_dir), branch, calendar.month_starts(START, END))
     return backfill.read_bronze(spark, branch)
 
 
@@ -66,6 +67,11 @@ def ledger_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
     return ledger_ops.quarantine(_ledger(spark, tables_dir))
 
 
+def ledger_passing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows that break no structural rule, unchanged: what passes the quarantine."""
+    return ledger_ops.passing_rows(_ledger(spark, tables_dir))
+
+
 def loan_snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months missing inside each loan's month-start snapshot history."""
     return ledger_ops.snapshot_gaps(_ledger(spark, tables_dir))
@@ -74,7 +80,7 @@ def loan_snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loan_silver_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land and derive the silver ledger for every requested month; return silver read back."""
     branch = backfill.LabelBranch(workspace.new_run_dir(spark, "silver_backfill"))
-    months = backfill.calendar.month_starts(START, END)
+    months = calendar.month_starts(START, END)
     backfill.land_ledger(_ledger(spark, tables_dir), branch, months)
     backfill.derive_silver(spark, branch, months)
     return backfill.read_silver(spark, branch)

@@ -110,6 +110,14 @@ SELECT loan_id, snapshot_date, ingested_at, rule FROM (
 )
 """
 
+LEDGER_PASSING_ROWS_SQL = """
+SELECT * FROM loan_daily
+WHERE Customer_ID IS NOT NULL AND NOT regexp_matches(Customer_ID, '^\\s|\\s$') AND day(snapshot_date) = 1
+  AND due_amt IS NOT NULL AND paid_amt IS NOT NULL AND overdue_amt IS NOT NULL AND overdue_amt >= 0
+  AND NOT (overdue_amt > 0 AND due_amt = 0)
+  AND epoch(ingested_at) <= epoch(CAST(snapshot_date AS TIMESTAMP)) + 31 * 86400
+"""
+
 LOAN_SNAPSHOT_GAPS_SQL = """
 WITH m AS (SELECT DISTINCT loan_id, snapshot_date FROM loan_daily WHERE day(snapshot_date) = 1),
 b AS (SELECT loan_id, min(snapshot_date) AS lo, max(snapshot_date) AS hi FROM m GROUP BY loan_id),

@@ -72,16 +72,12 @@ def monthly_profile(clicks: DataFrame) -> DataFrame:
 
 def fit_feature_vocabulary(clean_fin: DataFrame, clean_attr: DataFrame) -> DataFrame:
     """Vocabulary of the four encoded category columns over the cleaned tables."""
-    values = category_values(clean_fin, schemas.FINANCIAL_CATEGORY_COLUMNS).unionByName(
-        category_values(clean_attr, schemas.ATTRIBUTE_CATEGORY_COLUMNS)
+    values = encoding.category_values(clean_fin, schemas.FINANCIAL_CATEGORY_COLUMNS).unionByName(
+        encoding.category_values(clean_attr, schemas.ATTRIBUTE_CATEGORY_COLUMNS)
     )
     return encoding.fit_vocabulary(values)
 
 
-def category_values(df: DataFrame, columns: list[str], keep: list[str] | tuple = ()) -> DataFrame:
-    return encoding.category_values(df, columns, keep)
-
-
 def feature_store(
     clean_fin: DataFrame, clean_attr: DataFrame, latest_click: DataFrame, vocabulary: DataFrame,
     sizes: dict[str, int] | None = None,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions import calendar, delinquency
+from riskfold.operators import ledger as ledger_ops
 
 
 def customer_exposure(silver: DataFrame) -> DataFrame:
@@ -123,9 +124,7 @@ def loan_performance(silver: DataFrame, dpd: int = 30) -> DataFrame:
 
 def arrival_counts(ledger: DataFrame, days: int = 31) -> DataFrame:
     """Rows per snapshot month, split into on-time and late arrivals."""
-    from riskfold.operators.ledger import arrived_late
-
-    late = arrived_late("snapshot_date", "ingested_at", days)
+    late = ledger_ops.arrived_late("snapshot_date", "ingested_at", days)
     return ledger.groupBy(calendar.month_start("snapshot_date").alias("snapshot_month")).agg(
         F.count_if(~late).alias("on_time_rows"), F.count_if(late).alias("late_rows")
     )

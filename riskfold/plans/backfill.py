@@ -26,8 +26,6 @@ from riskfold.operators import labels as label_ops
 from riskfold.operators import ledger as ledger_ops
 from riskfold.sources import stores
 
-LAYERS = ("bronze", "silver", "gold")
-
 MANIFEST = T.StructType([
     T.StructField("layer", T.StringType()),
     T.StructField("snapshot_date", T.DateType()),
