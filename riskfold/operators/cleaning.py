@@ -112,6 +112,22 @@ def rejected_rows(raw_attributes: DataFrame, raw_financials: DataFrame) -> DataF
     )
 
 
+def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop rows with NULL in any of the required columns."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def require_range(df: DataFrame, bounds: dict[str, tuple[float, float | None]]) -> DataFrame:
+    """Drop rows outside inclusive bounds (no clipping); an upper bound of None is open."""
+    cond = F.lit(True)
+    for c, (low, high) in bounds.items():
+        cond = cond & _within(F.col(c), low, high)
+    return df.where(cond)
+
+
 def enforce_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
     """Cast the listed columns in place; other columns pass unchanged.
 

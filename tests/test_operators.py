@@ -230,3 +230,11 @@ def test_as_of_lookup_against_brute_force(spark):
         else:
             expected[(k, t)] = (None, None)
     assert {(r.k, r.t): (r.found_date, r.v) for r in got} == expected
+
+
+def test_require_not_null_and_range(spark):
+    from riskfold.operators.cleaning import require_not_null, require_range
+
+    df = spark.createDataFrame([(1, 5), (None, 5), (3, 50), (4, None), (-1, 1)], "a int, b int")
+    assert [tuple(r) for r in require_not_null(df, ["a", "b"]).collect()] == [(1, 5), (3, 50), (-1, 1)]
+    assert [tuple(r) for r in require_range(df, {"a": (0, 3), "b": (0, None)}).collect()] == [(1, 5), (3, 50)]
