@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,21 +43,33 @@ def run_datamart(
     """Build every layer of both branches under ``root``; return the label store read back.
 
     ``feature_tables`` maps a landed file stem (features_attributes,
-    features_financials, feature_clickstream) to its raw table.
+    features_financials, feature_clickstream) to its raw table. The two
+    branches share no data, so their Spark jobs are submitted from two driver
+    threads and run side by side on the cluster.
     """
     labels = backfill.LabelBranch(root)
-    backfill.run_label_backfill(ledger, labels, start, end, dpd, mob)
-
     branch = feature_plan.FeatureBranch(root)
-    feature_plan.land_features(branch, feature_tables)
-    bronze = {
-        stem: stores.read_table(spark, branch.bronze(stem), schemas.RAW_TABLES[schemas.STEM_TABLES[stem]])
-        for stem in feature_tables
-        if stem in schemas.STEM_TABLES
-    }
-    silver = feature_plan.build_silver(spark, branch, bronze)
-    if {"features_financials", "features_attributes", "feature_clickstream_last"} <= set(silver):
-        feature_plan.build_store(spark, branch, silver)
+
+    def label_branch() -> None:
+        backfill.run_label_backfill(ledger, labels, start, end, dpd, mob)
+
+    def feature_branch() -> dict[str, DataFrame]:
+        feature_plan.land_features(branch, feature_tables)
+        bronze = {
+            stem: stores.read_table(spark, branch.bronze(stem), schemas.RAW_TABLES[schemas.STEM_TABLES[stem]])
+            for stem in feature_tables
+            if stem in schemas.STEM_TABLES
+        }
+        silver = feature_plan.build_silver(spark, branch, bronze)
+        if {"features_financials", "features_attributes", "feature_clickstream_last"} <= set(silver):
+            feature_plan.build_store(spark, branch, silver)
+        return silver
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        label_done = pool.submit(label_branch)
+        feature_done = pool.submit(feature_branch)
+        label_done.result()
+        silver = feature_done.result()
 
     counts = backfill.layer_row_counts(spark, labels, start, end).unionByName(
         feature_plan.silver_row_counts(silver).select(
