@@ -112,7 +112,10 @@ def derive_labels(
     if not months:
         return {}
     silver = read_silver(spark, branch).where(F.col("snapshot_date").isin(months))
-    counts = stores.write_months(label_ops.label_store(silver, dpd, mob), branch.gold, months)
+    # Labels are a small share of the ledger: rebalance them so each month is
+    # written as a few well-sized files instead of one sliver per silver task.
+    labels = label_ops.label_store(silver, dpd, mob).hint("rebalance", "snapshot_date")
+    counts = stores.write_months(labels, branch.gold, months)
     _record(spark, branch, "gold", counts)
     return counts
 
@@ -191,7 +194,7 @@ def run_label_grid(
     """
     spark = ledger.sparkSession
     silver = ledger_ops.silver_rows(ledger, start, end)
-    grid = label_ops.label_grid(silver, dpds, mobs)
+    grid = label_ops.label_grid(silver, dpds, mobs).hint("rebalance", "label_def", "snapshot_date")
     months = calendar.month_starts(start, end)
     stores.write_months(grid, root, months, partition_by=["label_def", "snapshot_date"])
     schema = T.StructType([f for f in schemas.LABEL_STORE.fields])
