@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.jobs import features as feature_jobs
@@ -28,10 +27,7 @@ def _train(spark: SparkSession, tables_dir: str):
     data.write.mode("overwrite").parquet(data_path)
     data = spark.read.parquet(data_path)
     train, test = data.randomSplit([0.8, 0.2], seed=SPLIT_SEED)
-    model = models.fit_default_model(train)
-    model_path = os.path.join(root, "model")
-    model.write().overwrite().save(model_path)
-    return store, train, test, PipelineModel.load(model_path)
+    return store, train, test, models.fit_default_model(train)
 
 
 def default_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -38,12 +37,24 @@ def _prepare(columns: Sequence[str]) -> list:
     ]
 
 
+def persisted(model: PipelineModel, spark, name: str) -> PipelineModel:
+    """Save a fitted pipeline to the shared work folder and load it back.
+
+    The loaded model carries no training summary, so scoring tasks never
+    serialise the training DataFrames or their session with it.
+    """
+    path = workspace.new_run_dir(spark, name)
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def segment_customers(latest_click: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
     """Behaviour segment of each customer from its latest clickstream features (k-means)."""
     data = _as_double(latest_click, schemas.FEATURE_COLUMNS, ["Customer_ID"])
-    model = Pipeline(stages=_prepare(schemas.FEATURE_COLUMNS) + [
+    fitted = Pipeline(stages=_prepare(schemas.FEATURE_COLUMNS) + [
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=40)
     ]).fit(data)
+    model = persisted(fitted, latest_click.sparkSession, "segments_model")
     centres = model.stages[-1].clusterCenters()
     scored = model.transform(data)
     centre_arr = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
@@ -62,15 +73,41 @@ def training_set(labels: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def fit_default_model(train: DataFrame, reg: float = 0.01) -> PipelineModel:
+    """Logistic regression of the label on the store's numeric columns, saved and reloaded."""
     stages = _prepare(MODEL_FEATURES) + [
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)
     ]
-    return Pipeline(stages=stages).fit(train)
+    return persisted(Pipeline(stages=stages).fit(train), train.sparkSession, "default_model")
 
 
-def area_under_roc(model: PipelineModel, data: DataFrame) -> float:
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    return float(evaluator.evaluate(model.transform(data)))
+def area_under_roc(model: PipelineModel, data: DataFrame, bins: int = 1000) -> float:
+    """Area under the ROC curve of the model's default probability on ``data``.
+
+    Scores are binned (``bins`` equal-width bins of the probability) and
+    counted per bin with a partial aggregation; the curve is integrated over
+    the bins with ties inside a bin counted half. Only one row per bin reaches
+    the driver.
+    """
+    scored = model.transform(data).select(
+        F.col("label").cast("double").alias("label"),
+        vector_to_array("probability")[1].alias("p"),
+    )
+    per_bin = (
+        scored.select("label", F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int").alias("b"))
+        .groupBy("b")
+        .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+        .collect()
+    )
+    rows = sorted((r["b"], float(r["pos"] or 0), float(r["neg"] or 0)) for r in per_bin)
+    positives = sum(p for _, p, _ in rows)
+    negatives = sum(n for _, _, n in rows)
+    if positives == 0 or negatives == 0:
+        return float("nan")
+    below, area = 0.0, 0.0
+    for _, pos, neg in rows:
+        area += pos * (below + 0.5 * neg)
+        below += neg
+    return area / (positives * negatives)
 
 
 def model_report(model: PipelineModel, train: DataFrame, test: DataFrame) -> list[tuple[str, str, float]]:

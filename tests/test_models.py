@@ -54,3 +54,40 @@ def test_segments_cover_every_customer(spark):
     seg = models.segment_customers(clicks, k=4)
     assert seg.count() == 200
     assert seg.select(F.countDistinct("segment")).first()[0] == 4
+
+
+def test_models_run_after_observed_writes(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from riskfold.sources import stores
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("snapshot_date", T.DateType())])
+    stores.write_months(spark.createDataFrame([("a", dt.date(2023, 1, 1))], schema), str(tmp_path / "s"),
+                        [dt.date(2023, 1, 1)])
+    store, label_df = synthetic_store(spark, n=400)
+    data = models.training_set(label_df, store)
+    model = models.fit_default_model(data)
+    assert models.area_under_roc(model, data) > 0.9
+    assert models.segment_customers(
+        spark.createDataFrame([(*range(i, i + 20), f"C{i}", None) for i in range(40)], schemas.CLICKSTREAM), k=2
+    ).count() == 40
+
+
+def test_binned_auc_matches_pairwise_count(spark):
+    class Fixed:
+        """Stand-in model whose transform returns made-up probabilities."""
+
+        def __init__(self, df):
+            self.df = df
+
+        def transform(self, data):
+            from pyspark.ml.functions import array_to_vector
+
+            return self.df.select("label", array_to_vector(F.array(1 - F.col("p"), F.col("p"))).alias("probability"))
+
+    rows = [(0.0, 0.1), (0.0, 0.4), (1.0, 0.35), (1.0, 0.8), (0.0, 0.8), (1.0, 0.9)]
+    df = spark.createDataFrame(rows, "label double, p double")
+    pairs = [(p1 > p0) + 0.5 * (p1 == p0) for l1, p1 in rows if l1 == 1 for l0, p0 in rows if l0 == 0]
+    assert abs(models.area_under_roc(Fixed(df), None, bins=1000) - sum(pairs) / len(pairs)) < 1e-9
