@@ -48,3 +48,18 @@ def test_job_matches_sql(spark, module, name, tables_dir):
 def test_every_sql_has_a_job():
     names = {n for _, n in CASES}
     assert len(names) >= 45
+
+
+@pytest.fixture
+def legacy_mode(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+@pytest.mark.parametrize("name", ["clean_financials", "clean_attributes", "loan_silver_backfill", "customer_exposure"])
+def test_jobs_match_sql_without_ansi(spark, legacy_mode, name):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    module = features if hasattr(features_sql, name.upper() + "_SQL") else ledger
+    assert_same(getattr(module, name)(spark, tables_dir), tables_dir, _sql(module, name))
