@@ -1,11 +1,15 @@
 """Streaming maintenance of the silver ledger and the label store.
 
 The ledger feed is read as a file stream. Each micro-batch keeps the newest
-version of every loan snapshot it carries, appends those versions to a
-changelog partitioned by month, and rebuilds the silver ledger and the label
-store for the months it touched from the changelog. Late rows and re-sent
-versions therefore always land in their own month, and a later version
-replaces an earlier one whatever order they arrive in.
+version of every loan snapshot it carries and appends those versions to a
+changelog partitioned by month and by a hash bucket of the loan key. The
+silver ledger, laid out the same way, is rebuilt from the changelog only for
+the (month, bucket) pairs the batch touched, so a handful of re-sent or late
+rows rewrites a handful of buckets, not whole months. The label store is
+rebuilt for the touched months from silver, reading only rows at the label's
+month on book. Late rows and re-sent versions always land in their own
+month, and a later version replaces an earlier one whatever order they arrive
+in.
 """
 
 from __future__ import annotations
@@ -25,14 +29,40 @@ from riskfold.operators import portfolio
 from riskfold.sources import stores
 from riskfold.streaming import feeds
 
-CHANGELOG_SCHEMA = T.StructType(schemas.LOAN_DAILY.fields + [T.StructField("batch_id", T.LongType())])
+
+BUCKETED_LEDGER = T.StructType(schemas.LOAN_DAILY.fields + [T.StructField("bucket", T.IntegerType())])
+CHANGELOG_SCHEMA = T.StructType(BUCKETED_LEDGER.fields + [T.StructField("batch_id", T.LongType())])
+BUCKETED_SILVER = T.StructType(schemas.SILVER_LEDGER.fields + [T.StructField("bucket", T.IntegerType())])
+
+
+def loan_bucket(buckets: int) -> F.Column:
+    """Hash bucket of the loan key: a loan's snapshots of one month share a bucket."""
+    return F.pmod(F.xxhash64(F.col("loan_id")), F.lit(buckets)).cast("int")
+
+
+def _pairs_filter(pairs: list[tuple[dt.date, int]]) -> F.Column:
+    """Predicate on the partition columns selecting the given (month, bucket) pairs."""
+    by_month: dict[dt.date, list[int]] = {}
+    for month, b in pairs:
+        by_month.setdefault(month, []).append(b)
+    cond = F.lit(False)
+    for month, buckets in by_month.items():
+        cond = cond | ((F.col("snapshot_date") == F.lit(month)) & F.col("bucket").isin(buckets))
+    return cond
 
 
 @dataclass(frozen=True)
 class LedgerStreamStores:
-    """Folders of a streamed label branch."""
+    """Folders of a streamed label branch, and how finely silver is bucketed.
+
+    ``buckets`` sets how many hash buckets of the loan key split each month of
+    the changelog and the silver ledger. More buckets mean smaller rewrites
+    for sparse late or re-sent rows, but more files per month. Size them so a
+    bucket of a month holds at least a few hundred megabytes.
+    """
 
     root: str
+    buckets: int = 4
 
     @property
     def changelog(self) -> str:
@@ -57,22 +87,34 @@ def upsert_ledger_batch(
 ) -> list[dt.date]:
     """Merge one micro-batch into the silver ledger and label store; returns months touched."""
     spark = batch.sparkSession
-    newest = ledger_ops.latest_versions(ledger_ops.month_slices(batch, start, end))
-    path = feeds.write_batch(newest, out.changelog, batch_id, ["snapshot_date"])
-    months = sorted(
-        r[0] for r in spark.read.schema(schemas.LOAN_DAILY).parquet(path).select("snapshot_date").distinct().collect()
+    newest = ledger_ops.latest_versions(ledger_ops.month_slices(batch, start, end)).withColumn(
+        "bucket", loan_bucket(out.buckets)
     )
-    if not months:
+    path = feeds.write_batch(newest, out.changelog, batch_id, ["snapshot_date", "bucket"])
+    # At most months x buckets pairs: bounded by the requested range, not the data.
+    touched = sorted(
+        (r["snapshot_date"], r["bucket"])
+        for r in spark.read.schema(BUCKETED_LEDGER).parquet(path).select("snapshot_date", "bucket").distinct().collect()
+    )
+    if not touched:
         return []
     versions = (
         spark.read.schema(CHANGELOG_SCHEMA).parquet(out.changelog)
-        .where(F.col("snapshot_date").isin(months))
+        .where(_pairs_filter(touched))
         .select(*ledger_ops.LEDGER_COLUMNS)
     )
     silver = ledger_ops.with_delinquency(ledger_ops.typed_ledger(ledger_ops.latest_versions(versions)))
-    stores.write_months(silver, out.silver, months)
-    rebuilt = stores.read_store(spark, out.silver, schemas.SILVER_LEDGER).where(F.col("snapshot_date").isin(months))
-    stores.write_months(label_ops.label_store(rebuilt, dpd, mob), out.gold, months)
+    (
+        silver.withColumn("bucket", loan_bucket(out.buckets))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date", "bucket")
+        .parquet(out.silver)
+    )
+    months = sorted({m for m, _ in touched})
+    rebuilt = read_silver(spark, out).where(F.col("snapshot_date").isin(months))
+    labels = label_ops.label_store(rebuilt, dpd, mob).hint("rebalance", "snapshot_date")
+    stores.write_months(labels, out.gold, months)
     return months
 
 
@@ -89,7 +131,8 @@ def run_ledger_stream(
 
 
 def read_silver(spark: SparkSession, out: LedgerStreamStores) -> DataFrame:
-    return stores.read_store(spark, out.silver, schemas.SILVER_LEDGER)
+    names = [f.name for f in schemas.SILVER_LEDGER.fields]
+    return spark.read.schema(BUCKETED_SILVER).parquet(out.silver).select(*names)
 
 
 def read_labels(spark: SparkSession, out: LedgerStreamStores) -> DataFrame:

@@ -115,3 +115,27 @@ def test_arrival_counts_survive_restart(spark, tmp_path):
     spark.read.schema(schemas.LOAN_DAILY).parquet(f"{feed}/part003").write.mode("append").parquet(src)
     got = ledger_stream.run_arrival_counts(spark, src, root)
     assert bag(got.collect()) == bag(portfolio.arrival_counts(raw).collect())
+
+
+def test_resent_row_rewrites_one_bucket(spark, tmp_path):
+    import glob
+
+    raw = tables.loan_daily(spark, tables_dir())
+    src = str(tmp_path / "src")
+    out = ledger_stream.LedgerStreamStores(str(tmp_path / "out"), buckets=4)
+    raw.write.parquet(src)
+    ledger_stream.run_ledger_stream(spark, src, out, "2023-01-01", "2024-12-01")
+
+    def files():
+        return {p: os.path.getmtime(p) for p in glob.glob(f"{out.silver}/*/*/*.parquet")}
+
+    before = files()
+    one = raw.where(F.col("snapshot_date") == D(2024, 3, 1)).limit(1).withColumn(
+        "ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY")
+    )
+    one.write.mode("append").parquet(src)
+    ledger_stream.run_ledger_stream(spark, src, out, "2023-01-01", "2024-12-01")
+    after = files()
+    changed = {os.path.dirname(p) for p in set(before) ^ set(after)}
+    assert len(changed) == 1 and "snapshot_date=2024-03-01" in changed.pop()
+    assert all(after[p] == t for p, t in before.items() if p in after)
