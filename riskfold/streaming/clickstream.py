@@ -50,7 +50,7 @@ _CHANGELOG = T.StructType(_BUCKETED.fields + [T.StructField("batch_id", T.LongTy
 
 def upsert_clickstream_batch(batch: DataFrame, batch_id: int, out: LatestClickstreamStores) -> None:
     spark = batch.sparkSession
-    newest = feature_ops.latest_clickstream(batch).withColumn("bucket", bucket())
+    newest = feature_ops.latest_clickstream(batch).withColumn("bucket", bucket()).hint("rebalance", "bucket")
     path = feeds.write_batch(newest, out.changelog, batch_id, ["bucket"])
     touched = sorted(r[0] for r in spark.read.schema(_BUCKETED).parquet(path).select("bucket").distinct().collect())
     if not touched:
@@ -60,7 +60,7 @@ def upsert_clickstream_batch(batch: DataFrame, batch_id: int, out: LatestClickst
         .where(F.col("bucket").isin(touched))
         .select(*[f.name for f in schemas.CLICKSTREAM.fields])
     )
-    latest = feature_ops.latest_clickstream(changes).withColumn("bucket", bucket())
+    latest = feature_ops.latest_clickstream(changes).withColumn("bucket", bucket()).hint("rebalance", "bucket")
     stores.replace_partitions(latest, out.table, "bucket", touched)
 
 

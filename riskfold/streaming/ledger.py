@@ -87,8 +87,12 @@ def upsert_ledger_batch(
 ) -> list[dt.date]:
     """Merge one micro-batch into the silver ledger and label store; returns months touched."""
     spark = batch.sparkSession
-    newest = ledger_ops.latest_versions(ledger_ops.month_slices(batch, start, end)).withColumn(
-        "bucket", loan_bucket(out.buckets)
+    # Rebalance before each partitioned write: adaptive execution then writes a
+    # few well-sized files per (month, bucket) instead of one per task.
+    newest = (
+        ledger_ops.latest_versions(ledger_ops.month_slices(batch, start, end))
+        .withColumn("bucket", loan_bucket(out.buckets))
+        .hint("rebalance", "snapshot_date", "bucket")
     )
     path = feeds.write_batch(newest, out.changelog, batch_id, ["snapshot_date", "bucket"])
     # At most months x buckets pairs: bounded by the requested range, not the data.
@@ -106,6 +110,7 @@ def upsert_ledger_batch(
     silver = ledger_ops.with_delinquency(ledger_ops.typed_ledger(ledger_ops.latest_versions(versions)))
     (
         silver.withColumn("bucket", loan_bucket(out.buckets))
+        .hint("rebalance", "snapshot_date", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date", "bucket")
