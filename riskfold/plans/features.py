@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,13 +71,22 @@ def clean_by_kind(name: str, df: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+def _side_by_side(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs from driver threads so they share the cluster."""
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def land_features(branch: FeatureBranch, tables: dict[str, DataFrame]) -> dict[str, str]:
-    """Bronze: each feature table written as it arrived, named by its file stem."""
-    paths = {}
-    for stem, df in tables.items():
-        path = branch.bronze(stem)
-        stores.write_table(df, path)
-        paths[stem] = path
+    """Bronze: each feature table written as it arrived, named by its file stem.
+
+    The tables are independent, so their writes run side by side.
+    """
+    paths = {stem: branch.bronze(stem) for stem in tables}
+    _side_by_side({stem: (lambda df=df, p=paths[stem]: stores.write_table(df, p)) for stem, df in tables.items()})
     return paths
 
 
@@ -84,18 +94,24 @@ def build_silver(spark: SparkSession, branch: FeatureBranch, bronze: dict[str, D
     """Clean every bronze table by kind and write the silver tables and the rejects.
 
     Returns the silver tables read back with their declared types. Personal
-    columns (Name, SSN) never reach silver.
+    columns (Name, SSN) never reach silver. The writes are independent and
+    run side by side.
     """
-    written: dict[str, DataFrame] = {}
+    outputs: dict[str, DataFrame] = {}
     for name, df in bronze.items():
-        for out_name, out_df in clean_by_kind(name, df).items():
-            path = branch.silver(out_name)
-            stores.write_table(out_df, path)
-            schema = SILVER_SCHEMAS.get(out_name)
-            written[out_name] = stores.read_table(spark, path, schema) if schema else spark.read.parquet(path)
+        outputs.update(clean_by_kind(name, df))
+    writes: dict[str, Callable[[], object]] = {
+        name: (lambda df=df, p=branch.silver(name): stores.write_table(df, p)) for name, df in outputs.items()
+    }
     if "features_attributes" in bronze and "features_financials" in bronze:
         rejects = cleaning.rejected_rows(bronze["features_attributes"], bronze["features_financials"])
-        stores.write_table(rejects, branch.rejected)
+        writes["_rejected"] = lambda: stores.write_table(rejects, branch.rejected)
+    _side_by_side(writes)
+    written: dict[str, DataFrame] = {}
+    for name in outputs:
+        schema = SILVER_SCHEMAS.get(name)
+        path = branch.silver(name)
+        written[name] = stores.read_table(spark, path, schema) if schema else spark.read.parquet(path)
     return written
 
 
