@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskfold.jobs import features as feature_jobs
 from riskfold.jobs import ledger as ledger_jobs
@@ -41,3 +42,29 @@ def default_risk_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, _, _, model = _train(spark, tables_dir)
     scored = models.score(model, store)
     return models.rank_descending(scored, "risk_score", ["Customer_ID", "snapshot_date"])
+
+
+OUT_OF_TIME_START = "2024-07-01"
+
+EVALUATION_SCHEMA = "snapshot_date date, rows bigint, defaults bigint, auc double"
+
+
+def default_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-time check of the default classifier on point-in-time features.
+
+    Trains on label rows dated before July 2024, each joined to the features
+    as they stood at its snapshot, and reports the held-out AUC of every later
+    snapshot month, with its rows and defaults.
+    """
+    pit = feature_jobs.point_in_time_training_set(spark, tables_dir)
+    data = pit.select(
+        "snapshot_date", F.col("label").cast("double").alias("label"),
+        *[F.col(c).cast("double").alias(c) for c in models.MODEL_FEATURES],
+    )
+    path = os.path.join(workspace.new_run_dir(spark, "model_evaluation"), "point_in_time")
+    data.write.mode("overwrite").parquet(path)
+    data = spark.read.parquet(path)
+    cutoff = F.lit(OUT_OF_TIME_START).cast("date")
+    model = models.fit_default_model(data.where(F.col("snapshot_date") < cutoff))
+    rows = models.auc_by_group(model, data.where(F.col("snapshot_date") >= cutoff), "snapshot_date")
+    return spark.createDataFrame(rows, EVALUATION_SCHEMA)

@@ -80,25 +80,9 @@ def fit_default_model(train: DataFrame, reg: float = 0.01) -> PipelineModel:
     return persisted(Pipeline(stages=stages).fit(train), train.sparkSession, "default_model")
 
 
-def area_under_roc(model: PipelineModel, data: DataFrame, bins: int = 1000) -> float:
-    """Area under the ROC curve of the model's default probability on ``data``.
-
-    Scores are binned (``bins`` equal-width bins of the probability) and
-    counted per bin with a partial aggregation; the curve is integrated over
-    the bins with ties inside a bin counted half. Only one row per bin reaches
-    the driver.
-    """
-    scored = model.transform(data).select(
-        F.col("label").cast("double").alias("label"),
-        vector_to_array("probability")[1].alias("p"),
-    )
-    per_bin = (
-        scored.select("label", F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int").alias("b"))
-        .groupBy("b")
-        .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
-        .collect()
-    )
-    rows = sorted((r["b"], float(r["pos"] or 0), float(r["neg"] or 0)) for r in per_bin)
+def _binned_auc(rows: list[tuple[int, float, float]]) -> float:
+    """AUC from (bin, positives, negatives) rows; ties inside a bin count half."""
+    rows = sorted(rows)
     positives = sum(p for _, p, _ in rows)
     negatives = sum(n for _, _, n in rows)
     if positives == 0 or negatives == 0:
@@ -110,6 +94,45 @@ def area_under_roc(model: PipelineModel, data: DataFrame, bins: int = 1000) -> f
     return area / (positives * negatives)
 
 
+def _score_bins(model: PipelineModel, data: DataFrame, bins: int, keys: Sequence[str]) -> list:
+    scored = model.transform(data).select(
+        *keys,
+        F.col("label").cast("double").alias("label"),
+        vector_to_array("probability")[1].alias("p"),
+    )
+    return (
+        scored.select(*keys, "label", F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int").alias("b"))
+        .groupBy(*keys, "b")
+        .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+        .collect()
+    )
+
+
+def area_under_roc(model: PipelineModel, data: DataFrame, bins: int = 1000) -> float:
+    """Area under the ROC curve of the model's default probability on ``data``.
+
+    Scores are binned (``bins`` equal-width bins of the probability) and
+    counted per bin with a partial aggregation; the curve is integrated over
+    the bins with ties inside a bin counted half. Only one row per bin reaches
+    the driver.
+    """
+    rows = _score_bins(model, data, bins, [])
+    return _binned_auc([(r["b"], float(r["pos"] or 0), float(r["neg"] or 0)) for r in rows])
+
+
+def auc_by_group(model: PipelineModel, data: DataFrame, key: str, bins: int = 1000) -> list[tuple]:
+    """(group, rows, defaults, AUC) per value of ``key``; one aggregate over (group, bin)."""
+    per: dict = {}
+    for r in _score_bins(model, data, bins, [key]):
+        per.setdefault(r[key], []).append((r["b"], float(r["pos"] or 0), float(r["neg"] or 0)))
+    out = []
+    for group, rows in sorted(per.items()):
+        pos = sum(p for _, p, _ in rows)
+        neg = sum(n for _, _, n in rows)
+        out.append((group, int(pos + neg), int(pos), _binned_auc(rows)))
+    return out
+
+
 def model_report(model: PipelineModel, train: DataFrame, test: DataFrame) -> list[tuple[str, str, float]]:
     """(kind, name, value) rows: sizes, held-out and training AUC, coefficients."""
     lr = model.stages[-1]

@@ -91,3 +91,19 @@ def test_binned_auc_matches_pairwise_count(spark):
     df = spark.createDataFrame(rows, "label double, p double")
     pairs = [(p1 > p0) + 0.5 * (p1 == p0) for l1, p1 in rows if l1 == 1 for l0, p0 in rows if l0 == 0]
     assert abs(models.area_under_roc(Fixed(df), None, bins=1000) - sum(pairs) / len(pairs)) < 1e-9
+
+
+def test_auc_by_group_matches_pairwise_count(spark):
+    import datetime as dt
+
+    store, label_df = synthetic_store(spark, n=600)
+    data = models.training_set(label_df, store).withColumn(
+        "snapshot_date", F.when(F.col("Customer_ID") < "C3", F.lit(dt.date(2024, 1, 1))).otherwise(F.lit(dt.date(2024, 2, 1)))
+    )
+    model = models.fit_default_model(data)
+    got = {g: auc for g, _, _, auc in models.auc_by_group(model, data, "snapshot_date", bins=100000)}
+    scored = model.transform(data).select("snapshot_date", "label", F.col("probability")).collect()
+    for month, auc in got.items():
+        rows = [(r.label, float(r.probability[1])) for r in scored if r.snapshot_date == month]
+        pairs = [(p1 > p0) + 0.5 * (p1 == p0) for l1, p1 in rows if l1 == 1 for l0, p0 in rows if l0 == 0]
+        assert abs(auc - sum(pairs) / len(pairs)) < 0.01
