@@ -33,7 +33,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
     return os.path.join(shared_root(spark), "riskfold", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def layer_path(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)
