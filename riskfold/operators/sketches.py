@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskfold.sources import workspace
+
 
 def approx_distinct(df: DataFrame, keys: Sequence[Column | str], value: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ``value`` per group (relative standard deviation ``rsd``)."""
@@ -82,14 +84,17 @@ def heavy_hitters(df: DataFrame, key: str, share: float, k: int = 10000) -> Data
     ``share - 1/(k+1)``.
     """
     summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(_misra_gries(k), SUMMARY)
-    merged = summaries.groupBy("key").agg(
-        F.sum("count").alias("estimate"), F.sum("total").alias("total")
+    workspace.shared_root(df.sparkSession)
+    # The merged summary is small (at most k rows per input partition); it is
+    # checkpointed so the table is read once, and its one total row gives N.
+    merged = (
+        summaries.groupBy("key")
+        .agg(F.sum("count").alias("estimate"), F.sum("total").alias("total"))
+        .checkpoint()
     )
-    totals = merged.where(F.col("key").isNull()).select(F.col("total").alias("n"), F.lit(1).alias("_one"))
-    keyed = merged.where(F.col("key").isNotNull()).select("key", "estimate", F.lit(1).alias("_one"))
+    total = merged.where(F.col("key").isNull()).select("total").first()
+    n = int(total[0] or 0) if total else 0
     slack = 1.0 / (k + 1)
-    return (
-        keyed.join(F.broadcast(totals), "_one")
-        .where(F.col("estimate") >= (share - slack) * F.col("n"))
-        .select(F.col("key").alias(key), F.col("estimate").cast("bigint").alias("rows_estimate"))
-    )
+    return merged.where(
+        F.col("key").isNotNull() & (F.col("estimate") >= F.lit((share - slack) * n))
+    ).select(F.col("key").alias(key), F.col("estimate").cast("bigint").alias("rows_estimate"))

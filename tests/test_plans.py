@@ -49,3 +49,19 @@ def test_pruned_read_for_a_narrow_report(spark):
     text = plan(feature_jobs.clickstream_totals(spark, tables_dir()))
     read = text.split("ReadSchema:")[1].split("\n")[0]
     assert "snapshot_date" not in read
+
+
+def test_no_cross_or_nested_loop_joins(spark):
+    from riskfold.jobs import sketches
+
+    jobs = [
+        ledger_jobs.customer_exposure, ledger_jobs.roll_rate_matrix, ledger_jobs.ever_dpd_label,
+        ledger_jobs.loan_snapshot_gaps, ledger_jobs.top_customers_by_balance, ledger_jobs.loan_performance_summary,
+        feature_jobs.label_feature_coverage, feature_jobs.orphan_customer_keys, feature_jobs.feature_leakage_check,
+        feature_jobs.feature_store_key_duplicates, feature_jobs.population_stability_index,
+        feature_jobs.point_in_time_training_set, feature_jobs.encode_financial_categories,
+        sketches.approx_heavy_customers, sketches.approx_income_quantiles,
+    ]
+    for job in jobs:
+        text = plan(job(spark, tables_dir()))
+        assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, job.__name__
