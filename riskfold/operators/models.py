@@ -167,16 +167,17 @@ def rank_descending(df: DataFrame, score_col: str, tie_cols: Sequence[str]) -> D
     """Exact global rank 1..n by descending score, ties by ``tie_cols`` ascending.
 
     A distributed sort (range partitioning) tags each row with its partition
-    and its position inside it; the tagged rows are checkpointed so the
+    and its position inside it; the tagged rows are written once so the
     numbering is fixed. Each partition's offset comes from a one-row-per-
     partition count, broadcast back. No task ever holds all rows, and no
     Python runs per row.
     """
-    workspace.shared_root(df.sparkSession)
     order = [F.col(score_col).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tie_cols]]
-    tagged = df.orderBy(*order).select(
+    path = workspace.new_run_dir(df.sparkSession, "ranked")
+    df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    ).checkpoint()
+    ).write.parquet(path)
+    tagged = df.sparkSession.read.parquet(path)
     per_partition = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_partition.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

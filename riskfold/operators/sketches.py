@@ -84,14 +84,13 @@ def heavy_hitters(df: DataFrame, key: str, share: float, k: int = 10000) -> Data
     ``share - 1/(k+1)``.
     """
     summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(_misra_gries(k), SUMMARY)
-    workspace.shared_root(df.sparkSession)
-    # The merged summary is small (at most k rows per input partition); it is
-    # checkpointed so the table is read once, and its one total row gives N.
-    merged = (
-        summaries.groupBy("key")
-        .agg(F.sum("count").alias("estimate"), F.sum("total").alias("total"))
-        .checkpoint()
-    )
+    # The merged summary is small (at most k rows per input partition). It is
+    # written once, so the table is read in one pass; its total row gives N.
+    path = workspace.new_run_dir(df.sparkSession, "heavy_hitters")
+    summaries.groupBy("key").agg(
+        F.sum("count").alias("estimate"), F.sum("total").alias("total")
+    ).write.parquet(path)
+    merged = df.sparkSession.read.parquet(path)
     total = merged.where(F.col("key").isNull()).select("total").first()
     n = int(total[0] or 0) if total else 0
     slack = 1.0 / (k + 1)
