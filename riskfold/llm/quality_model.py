@@ -77,7 +77,7 @@ def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np
     """Train one classifier per view; each round, each teaches the other the surest ``share`` of the pool."""
     taught = [np.full(len(pool[0]), -1), np.full(len(pool[0]), -1)]  # labels that each view has been given
     fit = lambda v: train(np.concatenate([views[v], pool[v][taught[v] >= 0]]),
-                          np.concatenate([y, taught[v][taught[v] >= 0]]), 2, epochs=12)
+                          np.concatenate([y, taught[v][taught[v] >= 0]]), 2)
     models = [fit(0), fit(1)]
     for _ in range(rounds if len(pool[0]) else 0):
         for teacher, pupil in ((0, 1), (1, 0)):

@@ -33,7 +33,7 @@ from riskfold.llm.wordcodes import mix, range_codes, slices, text_words
 
 ROUNDS = 2
 KEYS = "doc_id long, key long"
-PLACED = "doc_id long, key long, at int"
+PLACED = "doc_id long, key long, at int, later boolean"
 
 
 def _recompress(names, low, high, salt):
@@ -101,20 +101,23 @@ def _anchors(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _candidate_windows(documents: DataFrame, width: int) -> DataFrame:
-    """Windows of ``documents`` (doc_id, text, keys) whose anchor is among the document's ``keys``."""
+    """Windows of ``documents`` (doc_id, text, keys, later_keys) whose anchor is among the document's ``keys``.
+
+    ``later`` marks anchors that a smaller document has, without which no window can be cut.
+    """
 
     def of_batches(batches: Batches) -> Batches:
         for batch in batches:
-            ids, keys = batch.column("doc_id").to_numpy(), batch.column("keys")
+            ids = batch.column("doc_id").to_numpy()
             for first, texts in slices(batch.column("text").to_pylist()):
                 text, at, anchor, code = window_anchors(texts, width)
                 firsts = np.searchsorted(text, np.arange(len(texts) + 1))
-                kept = np.concatenate([np.zeros(0, bool)] + [
-                    np.isin(anchor[a:b].view(np.int64), keys[first + i].values.to_numpy())
-                    for i, (a, b) in enumerate(zip(firsts[:-1], firsts[1:]))])
+                kept, later = (np.concatenate([np.zeros(0, bool)] + [
+                    np.isin(anchor[a:b].view(np.int64), batch.column(name)[first + i].values.to_numpy())
+                    for i, (a, b) in enumerate(zip(firsts[:-1], firsts[1:]))]) for name in ("keys", "later_keys"))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[first + text[kept]]), pa.array(code[kept].view(np.int64)),
-                     pa.array(at[kept].astype(np.int32))], ["doc_id", "key", "at"])
+                     pa.array(at[kept].astype(np.int32)), pa.array(later[kept])], ["doc_id", "key", "at", "later"])
 
     return map_batches(documents, of_batches, PLACED)
 
@@ -154,8 +157,9 @@ def remove_repeats(documents: DataFrame, width: int = 13) -> DataFrame:
     known = documents.where("doc_id IS NOT NULL")
     anchors = _anchors(known, width)
     shared = saved(anchors.join(_repeated(anchors), "key").groupBy("doc_id").agg(
-        F.collect_set("key").alias("keys")), "shared-anchors")
+        F.collect_set("key").alias("keys"),
+        F.collect_set(F.when(F.col("doc_id") > F.col("least"), F.col("key"))).alias("later_keys")), "shared-anchors")
     windows = saved(_candidate_windows(known.join(shared, "doc_id"), width), "shared-windows")
-    cuts = windows.join(_repeated(windows), "key").where("doc_id > least").groupBy("doc_id").agg(
+    cuts = windows.where("later").join(_repeated(windows), "key").where("doc_id > least").groupBy("doc_id").agg(
         F.collect_list("at").alias("cuts"))
     return _cut(documents.join(cuts, "doc_id", "left"), width)

@@ -57,24 +57,23 @@ class SubwordModel:
         return np.concatenate(out)
 
 
-def train(x: np.ndarray, y: np.ndarray, classes: int, dimensions: int = 16, epochs: int = 30,
+def train(x: np.ndarray, y: np.ndarray, classes: int, dimensions: int = 16, steps: int = 1500,
           rate: float = 0.5, seed: int = 0) -> SubwordModel:
-    """Fit embeddings and the linear layer by stochastic gradient descent with momentum-free adaptive steps."""
+    """Fit embeddings and the linear layer by stochastic gradient descent, with ``steps`` batches of any sample size."""
     rng = np.random.default_rng(seed)
     scale = 1 / np.sqrt((x ** 2).mean(0) + 1e-8)  # frequent subwords would otherwise drown the rest
     scale = np.minimum(scale, 50 * np.median(scale)) / 64
     embed = rng.normal(0, 0.1, (x.shape[1], dimensions)).astype(np.float32)
     linear, bias = np.zeros((dimensions, classes), np.float32), np.zeros(classes, np.float32)
-    for epoch in range(epochs):
-        step = rate * (1 - epoch / epochs)
-        order = rng.permutation(len(x))
-        for rows in np.array_split(order, max(1, len(x) // 32)):
-            inputs = x[rows] * scale
-            hidden = inputs @ embed
-            error = softmax(hidden @ linear + bias)
-            error[np.arange(len(rows)), y[rows]] -= 1
-            error /= len(rows)
-            embed -= step * (inputs.T @ (error @ linear.T))
-            linear -= step * (hidden.T @ error)
-            bias -= step * error.sum(0)
+    for n in range(steps):
+        step = rate * (1 - n / steps)
+        rows = rng.integers(len(x), size=32)
+        inputs = x[rows] * scale
+        hidden = inputs @ embed
+        error = softmax(hidden @ linear + bias)
+        error[np.arange(len(rows)), y[rows]] -= 1
+        error /= len(rows)
+        embed -= step * (inputs.T @ (error @ linear.T))
+        linear -= step * (hidden.T @ error)
+        bias -= step * error.sum(0)
     return SubwordModel((scale[:, None] * (embed @ linear)).astype(np.float32), bias)
