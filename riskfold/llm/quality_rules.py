@@ -160,5 +160,10 @@ def judge(documents: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS) ->
 
 
 def passing(documents: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS) -> DataFrame:
-    """The documents that are kept, with all their columns unchanged."""
-    return _judged(documents, thresholds).where("kept").select("document.*")
+    """The documents that are kept, with all their columns unchanged.
+
+    Spark would push a plain filter below the counts and compute them again for every use in the
+    condition; a column that depends on the partition keeps the filter above them.
+    """
+    judged = _judged(documents, thresholds).withColumn("part", F.spark_partition_id())
+    return judged.where("kept AND part >= 0").select("document.*")
