@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A comma followed by an even number of quotes up to the end of the line is
-# outside any quoted field.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma outside quotes while a line is split.
+_SEPARATOR = "\x1f"
+_HELD_BACK = "\ue000"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def without_line_end(line: Column | str) -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def without_byte_order_mark(line: Column | str) -> Column:
@@ -38,15 +38,23 @@ def quotes_balanced(line: Column | str) -> Column:
 
 
 def raw_fields(line: Column | str) -> Column:
-    """The line's fields as written, split on commas outside quotes (array of strings)."""
-    return F.split(_col(line), _SEPARATOR, -1)
+    """The line's fields as written, split on commas outside quotes (array of strings).
+
+    Splitting at quotes leaves text outside and inside quotes in turn, so only the commas in every
+    other part separate fields. The cost is linear in the length of the line.
+    """
+    text = F.translate(_col(line), _SEPARATOR, _HELD_BACK)
+    parts = F.transform(F.split(text, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.translate(part, ",", _SEPARATOR)).otherwise(part))
+    return F.transform(F.split(F.array_join(parts, '"'), _SEPARATOR, -1),
+                       lambda field: F.translate(field, _HELD_BACK, _SEPARATOR))
 
 
 def unquote(field: Column) -> Column:
     """Field text: quotes removed and ``""`` read as one quote; empty unquoted is NULL."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"\z', 1), '""', '"')
     return (
-        F.when(field.rlike(r'^".*"$'), inner)
+        F.when(field.rlike(r'(?s)^".*"\z'), inner)
         .when(field == "", F.lit(None).cast("string"))
         .otherwise(field)
     )

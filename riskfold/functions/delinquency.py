@@ -53,8 +53,10 @@ def installments_missed(overdue: Column | str, due: Column | str) -> Column:
 
 
 def first_missed_date(snapshot: Column | str, missed: Column | str) -> Column:
-    m = _col(missed)
-    return F.when(m > 0, F.add_months(_col(snapshot), -m))
+    """Snapshot date less the missed months; not before year 1, where dates begin."""
+    since_year_one = F.year(_col(snapshot)) * 12 + F.month(_col(snapshot)) - 13
+    m = F.least(_col(missed), since_year_one)
+    return F.when(_col(missed) > 0, F.add_months(_col(snapshot), -m))
 
 
 def days_past_due(snapshot: Column | str, first_missed: Column | str, overdue: Column | str) -> Column:

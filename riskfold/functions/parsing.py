@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for any realistic amount while keeping 18 decimals exact.
+# Numbers with up to 20 digits before the dot are rounded exactly; longer ones as doubles, which
+# have no decimals at that size.
 EXACT = "decimal(38,18)"
 
 
@@ -28,9 +29,10 @@ _WHOLE_AMOUNT = r"^([+-]?[0-9]+(?:\.[0-9]+)?)[^0-9]*$"
 _AMOUNT = r"^[^0-9]*([0-9]+(?:\.[0-9]+)?)[^0-9]*$"
 
 
-def _extracted_number(c: Column | str, pattern: str) -> Column:
+def _rounded_number(c: Column | str, pattern: str, decimals: int) -> Column:
     found = F.regexp_extract(_text(c), pattern, 1)
-    return F.when(found != "", found.try_cast(EXACT))
+    exact = F.round(found.try_cast(EXACT), decimals).try_cast("double")
+    return F.when(found != "", F.coalesce(exact, found.try_cast("double")))
 
 
 def parse_whole_amount(c: Column | str) -> Column:
@@ -39,7 +41,7 @@ def parse_whole_amount(c: Column | str) -> Column:
     ``'52312.68_'`` gives 52313.0, ``'-7.5'`` gives -8.0, and text that is
     not a number (``'_500'``, ``'1,200'``) gives NULL.
     """
-    return F.round(_extracted_number(c, _WHOLE_AMOUNT), 0).try_cast("double")
+    return _rounded_number(c, _WHOLE_AMOUNT, 0)
 
 
 def parse_count(c: Column | str) -> Column:
@@ -61,7 +63,7 @@ def parse_amount(c: Column | str) -> Column:
     ``'__10000__'`` gives 10000.0, ``'-4.14'`` gives 4.14 and ``'.5'`` gives 5.0;
     text that is still not a number afterwards gives NULL.
     """
-    return F.round(_extracted_number(c, _AMOUNT), 2).try_cast("double")
+    return _rounded_number(c, _AMOUNT, 2)
 
 
 def parse_truncated_amount(c: Column | str) -> Column:
@@ -87,13 +89,13 @@ def parse_age(c: Column | str) -> Column:
 def duration_to_days(c: Column | str) -> Column:
     """``'N Years and M Months'`` as ``365*N + 30*M`` days; any case, parts optional.
 
-    Unknown or NULL text gives 0, never NULL.
+    Unknown or NULL text gives 0, never NULL. More days than an int holds give the largest int.
     """
     text = _text(c)
-    years = F.regexp_extract(text, r"(?i)(\d+)\s*year", 1).try_cast("decimal(38,0)")
-    months = F.regexp_extract(text, r"(?i)(\d+)\s*month", 1).try_cast("decimal(38,0)")
-    days = F.coalesce(years, F.lit(0)) * 365 + F.coalesce(months, F.lit(0)) * 30
-    return F.coalesce(days.try_cast("int"), F.lit(0))
+    years = F.regexp_extract(text, r"(?i)(\d+)\s*year", 1).try_cast("double")
+    months = F.regexp_extract(text, r"(?i)(\d+)\s*month", 1).try_cast("double")
+    days = F.coalesce(years, F.lit(0.0)) * 365 + F.coalesce(months, F.lit(0.0)) * 30
+    return F.least(days, F.lit(float(2**31 - 1))).cast("int")
 
 
 def starts_with_letter(c: Column | str) -> Column:

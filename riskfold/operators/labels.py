@@ -94,5 +94,15 @@ def preview(labels: DataFrame, n: int = 20) -> DataFrame:
 
 
 def stratified_sample(labels: DataFrame, fractions: dict[int, float], seed: int) -> DataFrame:
-    """Keep each row independently with its label's probability; repeatable by seed."""
-    return labels.sampleBy("label", fractions=fractions, seed=seed)
+    """Keep each row with its label's probability; the draw depends on ``seed`` and the row alone.
+
+    Equal rows are numbered, so each copy is drawn on its own.
+    """
+    columns = labels.columns
+    copies = labels.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, "_copy"), 11) / float(1 << 53)
+    share = F.lit(0.0)
+    for label, fraction in fractions.items():
+        share = F.when(F.col("label") == label, F.lit(float(fraction))).otherwise(share)
+    return numbered.where(draw < share).select(*columns)

@@ -123,10 +123,10 @@ def duplicate_report(ledger: DataFrame) -> DataFrame:
 def arrived_late(snapshot: str, ingested: str, days: int = 31) -> F.Column:
     """True when ingested more than ``days`` days after the snapshot's midnight UTC.
 
-    Compared on epoch seconds, so the session time zone plays no part.
+    Compared on epoch microseconds, so the session time zone plays no part.
     """
-    deadline = (F.unix_date(F.col(snapshot)).cast("bigint") + days) * 86400
-    return F.unix_seconds(F.col(ingested)) > deadline
+    deadline = (F.unix_date(F.col(snapshot)).cast("bigint") + days) * 86_400_000_000
+    return F.unix_micros(F.col(ingested)) > deadline
 
 
 # Structural rules of a ledger row, as (name, predicate) in report order.

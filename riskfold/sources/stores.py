@@ -52,11 +52,23 @@ def write_months(
     )
     counts = {m: int(observation.get.get(m.isoformat(), 0) or 0) for m in months}
     empty = [m for m, n in counts.items() if n == 0]
-    if empty and not partition_by:
+    if empty and partition_by and list(partition_by) != [partition]:
+        _clear_nested(df, root, partition_by, empty, partition)
+    elif empty:
         clear_months(spark, root, df.schema, empty, partition)
     return counts
 
 
+def _clear_nested(df: DataFrame, root: str, partition_by: Sequence[str], months: Sequence[dt.date],
+                  partition: str) -> None:
+    """Empty the months of a store that is partitioned by more columns than the month."""
+    spark = df.sparkSession
+    held = spark.read.schema(df.schema).parquet(root).where(F.col(partition).isin(list(months)))
+    inner = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name not in partition_by]))
+    for values in held.select(*partition_by).distinct().collect():  # one row per folder of these months
+        inner.write.mode("overwrite").parquet("/".join([root.rstrip("/"), *(f"{c}={values[c]}" for c in partition_by)]))
+
+
 def replace_partitions(df: DataFrame, root: str, column: str, values: Sequence) -> dict:
     """Replace the listed values' partitions of a table partitioned by ``column``.
 

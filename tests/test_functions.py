@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold.functions import calendar, csvline, delinquency, parsing
+from riskfold.operators import labels, ledger
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -76,8 +77,6 @@ DELINQUENCY_CASES = [
 
 
 def test_delinquency_rules(spark, ansi):
-    from riskfold.operators import ledger
-
     rows = [
         ("L1", "C1", dt.date(2023, 1, 1), 10, 6, Decimal("1000"),
          Decimal(d) if d else None, Decimal("0"), Decimal(o) if o else None, Decimal("0"),
@@ -127,3 +126,32 @@ def test_csv_fields(spark):
     balanced = [r[0] for r in spark.createDataFrame([('a,"b',), ('a,"b"',)], "line string")
                 .select(csvline.quotes_balanced("line")).collect()]
     assert balanced == [False, True]
+
+
+def test_long_numbers_keep_their_size(spark):
+    df = spark.createDataFrame([("123456789012345678901",), ("9" * 40,)], "v string")
+    rows = df.select(parsing.parse_amount("v").alias("a"), parsing.parse_whole_amount("v").alias("w"),
+                     parsing.duration_to_days(F.concat("v", F.lit(" Years"))).alias("d")).collect()
+    assert [(r.a, r.w, r.d) for r in rows] == [(1.2345678901234568e20,) * 2 + (2**31 - 1,), (1e40, 1e40, 2**31 - 1)]
+    early = spark.sql("select date'2024-03-01' as d, 90000000 as m").select(
+        delinquency.first_missed_date("d", "m").cast("string").alias("f")).first().f
+    assert early == "0001-01-01"
+
+
+def test_csv_lines_of_any_width_and_odd_characters(spark):
+    lines = {",".join(['"a,b"'] * 20000): ["a,b"] * 20000, '"p q",1': ["p q", "1"],
+             'a\x1fb,"\x1f""",': ["a\x1fb", '\x1f"', None], "a\r\r": ["a\r"]}
+    df = spark.createDataFrame([(line,) for line in lines], "l string")
+    assert {r.l: r.f for r in df.select("l", csvline.fields(csvline.without_line_end("l")).alias("f")).collect()} == lines
+
+
+def test_lateness_counts_fractions_of_a_second(spark):
+    df = spark.sql("select date'2024-01-01' d, t from values (timestamp'2024-02-01 00:00:00'), "
+                   "(timestamp'2024-02-01 00:00:00.5') as v(t)")
+    assert sorted(r[0] for r in df.select(ledger.arrived_late("d", "t")).collect()) == [False, True]
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    rows = spark.range(4000).selectExpr("cast(id % 1500 as string) loan_id", "cast(id % 1500 % 2 as int) label")
+    draws = [sorted(labels.stratified_sample(rows.repartition(n), {0: 0.1, 1: 0.5}, 7).collect()) for n in (1, 7)]
+    assert draws[0] == draws[1] and 1000 < len(draws[0]) < 1400

@@ -160,3 +160,15 @@ def test_read_month_prunes(spark, tmp_path):
     df = spark.createDataFrame([("a", D(2023, 1, 1)), ("b", D(2023, 2, 1))], SCHEMA)
     stores.write_months(df, root, [D(2023, 1, 1), D(2023, 2, 1)])
     assert [r.k for r in stores.read_month(spark, root, SCHEMA, D(2023, 2, 1)).collect()] == ["b"]
+
+
+def test_emptied_month_of_a_nested_store_loses_its_rows(spark, tmp_path):
+    import datetime as dt
+
+    from riskfold.sources import stores
+
+    root, months = str(tmp_path / "labels"), [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    rows = spark.createDataFrame([(1, "a", months[0]), (2, "b", months[1])], "v int, kind string, snapshot_date date")
+    for df in (rows, rows.where("v = 2")):
+        stores.write_months(df, root, months, partition_by=["kind", "snapshot_date"])
+    assert [r.v for r in spark.read.schema(rows.schema).parquet(root).collect()] == [2]
