@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskfold import schemas
+from riskfold.jobs import landing
 from riskfold.jobs.ledger import DPD, END, MOB, START
+from riskfold.operators import landing as landing_ops
 from riskfold.plans import datamart
 from riskfold.sources import tables, workspace
 
+LEDGER_STEM = "lms_loan_daily"
+
 
 def build_datamart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land, clean and derive both branches, build both stores, read the label store back."""
@@ -17,3 +24,17 @@ def build_datamart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return datamart.run_datamart(
         spark, tables.loan_daily(spark, tables_dir), feature_tables, root, START, END, DPD, MOB
     )
+
+
+def datamart_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every table that a whole run writes, landed tables without cleaning rules included."""
+    root = workspace.new_run_dir(spark, "datamart_report")
+    stem = landing_ops.stem("file_name")
+    lines = tables.landing_lines(spark, tables_dir).where(~stem.isin(*schemas.STEM_TABLES, LEDGER_STEM))
+    landed = os.path.join(root, "landed")
+    stems = [r["stem"] for r in landing.ingest_landing(spark, lines, landed).select("stem").collect()]
+    feature_tables = {s: tables.read_table(spark, tables_dir, name) for s, name in schemas.STEM_TABLES.items()}
+    feature_tables |= {s: spark.read.parquet(os.path.join(landed, "bronze", s)) for s in stems}
+    datamart.run_datamart(spark, tables.loan_daily(spark, tables_dir), feature_tables, root, START, END, DPD, MOB)
+    return spark.read.parquet(datamart.row_counts_path(root)).groupBy("layer", "table_name").agg(
+        F.sum("rows").alias("rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskfold import schemas
 from riskfold.jobs import ledger as ledger_jobs
-from riskfold.operators import asof, cleaning, encoding, monitoring
+from riskfold.operators import asof, bins, cleaning, encoding, monitoring
 from riskfold.operators import features as feature_ops
 from riskfold.plans import features as feature_plan
 from riskfold.sources import stores, tables, workspace
@@ -94,7 +94,7 @@ def _feature_branch(spark: SparkSession, tables_dir: str, name: str):
 def silver_feature_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land and clean the feature tables; rows of each written silver table."""
     _, silver = _feature_branch(spark, tables_dir, "silver_features")
-    return feature_plan.silver_row_counts(silver)
+    return feature_plan.table_row_counts(silver)
 
 
 def feature_store_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,6 +193,36 @@ def population_stability_index(spark: SparkSession, tables_dir: str) -> DataFram
     return monitoring.population_stability(_dated_category_values(spark, tables_dir), 2023, 2024)
 
 
+def numeric_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift of income, debt and credit utilisation per month of 2024 against deciles of 2023."""
+    values = bins.numeric_values(
+        _clean_fin(spark, tables_dir), ["Annual_Income", "Outstanding_Debt", "Credit_Utilization_Ratio"],
+        [F.trunc("snapshot_date", "month").alias("snapshot_date")])
+    path = workspace.new_run_dir(spark, "numeric_drift")
+    values.write.parquet(path)
+    values = spark.read.schema(values.schema).parquet(path)
+    edges = bins.decile_edges(values.where(F.year("snapshot_date") == 2023))
+    return monitoring.population_stability(bins.binned(values, edges), 2023, 2024)
+
+
+def feature_information_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each feature of the point-in-time training set alone separates defaults from sound loans."""
+    rows = point_in_time_training_set(spark, tables_dir)
+    path = workspace.new_run_dir(spark, "information_value")
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    coded = [*schemas.FINANCIAL_CATEGORY_COLUMNS, *schemas.ATTRIBUTE_CATEGORY_COLUMNS]
+    names = [c for c in rows.columns[rows.columns.index("Annual_Income"):] if c not in ("attributes_date", "clickstream_date")]
+    numbers = bins.numeric_values(rows, [c for c in names if c not in coded], ["label"])
+    by_decile = bins.binned(numbers, bins.decile_edges(numbers))
+    by_code = encoding.category_values(rows, coded, ["label"])
+    found = by_decile.unionByName(by_code)
+    known = found.groupBy("column_name").agg(F.count("value").alias("known"))
+    features = spark.createDataFrame([(c,) for c in names], "column_name string")
+    return features.join(known, "column_name", "left").join(bins.information_value(found), "column_name", "left").select(
+        F.col("column_name").alias("feature"), F.coalesce("known", F.lit(0)).cast("bigint").alias("known"), "iv")
+
+
 def stable_vocabulary_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary saved from rows before 2024, extended with later values; saved codes kept.
 

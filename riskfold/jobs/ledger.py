@@ -6,13 +6,17 @@ checkpoint folder of the session and return what they read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskfold.functions import calendar
+from riskfold import schemas
+from riskfold.functions import calendar, delinquency
 from riskfold.operators import labels as label_ops
 from riskfold.operators import ledger as ledger_ops
-from riskfold.operators import portfolio
-from riskfold.plans import backfill
+from riskfold.operators import loan_book, portfolio
+from riskfold.plans import backfill, ledger_table
 from riskfold.sources import tables, workspace
 
 # The monthly range and label definition of the standard run.
@@ -48,8 +52,9 @@ def unlanded_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest version of every loan snapshot, over all rows."""
-    return ledger_ops.latest_versions(_ledger(spark, tables_dir))
+    """Newest version of every loan snapshot, upserted into a ledger table and read back."""
+    return ledger_table.upsert_ledger(
+        _ledger(spark, tables_dir), os.path.join(workspace.new_run_dir(spark, "ledger_table"), "loan_daily"))
 
 
 def latest_loan_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +68,10 @@ def ledger_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per ledger row and structural rule it breaks."""
-    return ledger_ops.quarantine(_ledger(spark, tables_dir))
+    """One row per ledger row and structural rule it breaks, as written to the quarantine table."""
+    quarantined, _ = ledger_table.quarantine_ledger(
+        _ledger(spark, tables_dir), workspace.new_run_dir(spark, "ledger_validation"))
+    return quarantined
 
 
 def ledger_passing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,6 +113,24 @@ def multi_definition_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill.run_label_grid(_ledger(spark, tables_dir), root, START, END)
 
 
+def label_backfill_by_definition(spark: SparkSession, tables_dir: str, dpd: int = 90, mob: int = 12) -> DataFrame:
+    """The label store of one definition, read alone after a whole grid of definitions was written."""
+    wanted = delinquency.label_definition(dpd, mob)
+    return multi_definition_labels(spark, tables_dir).where(F.col("label_def") == wanted)
+
+
+def portfolio_roll_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly reconciliation of the loan book, from the second month of the standard range on."""
+    return loan_book.roll_forward(silver_ledger(spark, tables_dir), "2023-02-01", END)
+
+
+def borrower_history_at_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled loans with their borrower's repayment record before the loan began."""
+    path = workspace.new_run_dir(spark, "borrower_history")
+    silver_ledger(spark, tables_dir).write.parquet(path)
+    return loan_book.borrower_history(spark.read.schema(schemas.SILVER_LEDGER).parquet(path), DPD, MOB)
+
+
 def default_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default rate of the label store per snapshot month."""
     return label_ops.default_rate_by_month(label_rows(spark, tables_dir))

@@ -251,3 +251,35 @@ SELECT snapshot_date, overdue_amt FROM silver_dpd WHERE overdue_amt > 0
 """
 
 MONTH_RERUN_OVERWRITE_SQL = f"{LABELS_CTE} SELECT * FROM labels WHERE snapshot_date <> DATE '2024-06-01'"
+
+LABEL_BACKFILL_BY_DEFINITION_SQL = LOAN_LABEL_BACKFILL_SQL.replace("30dpd_6mob", "90dpd_12mob").replace(
+    "dpd >= 30", "dpd >= 90").replace("mob = 6", "mob = 12")
+
+PORTFOLIO_ROLL_FORWARD_SQL = f"""{DEDUPLICATED_SILVER_CTE},
+months AS (SELECT CAST(m AS DATE) AS m FROM range(DATE '2023-02-01', DATE '2024-12-02', INTERVAL 1 MONTH) r(m)),
+now AS (SELECT m, loan_id, balance, paid_amt FROM months JOIN silver_dpd ON snapshot_date = m),
+prev AS (SELECT m, loan_id, balance FROM months JOIN silver_dpd ON snapshot_date = m - INTERVAL 1 MONTH),
+pairs AS (SELECT coalesce(n.m, p.m) AS m, p.balance AS b, n.balance AS a, n.paid_amt AS paid,
+                 p.loan_id IS NULL AS entering, n.loan_id IS NULL AS leaving
+          FROM now n FULL JOIN prev p ON n.m = p.m AND n.loan_id = p.loan_id),
+sums AS (SELECT months.m AS snapshot_date, coalesce(sum(b), 0) AS opening,
+       coalesce(sum(a) FILTER (entering), 0) AS entered, coalesce(sum(b) FILTER (leaving), 0) AS departed,
+       coalesce(sum(b - a), 0) AS reduced, coalesce(sum(a), 0) AS closing,
+       coalesce(sum(paid) FILTER (NOT entering AND NOT leaving), 0) AS paid
+FROM months LEFT JOIN pairs ON months.m = pairs.m GROUP BY 1)
+SELECT snapshot_date, CAST(opening AS DECIMAL(28,2)) AS opening, CAST(entered AS DECIMAL(28,2)) AS entered,
+       CAST(departed AS DECIMAL(28,2)) AS departed, CAST(reduced AS DECIMAL(28,2)) AS reduced,
+       CAST(closing AS DECIMAL(28,2)) AS closing, CAST(paid AS DECIMAL(28,2)) AS paid,
+       CAST(reduced - paid AS DECIMAL(28,2)) AS unexplained FROM sums
+"""
+
+BORROWER_HISTORY_AT_START_SQL = f"""{DEDUPLICATED_SILVER_CTE}
+SELECT l.loan_id, l.Customer_ID, l.loan_start_date, l.snapshot_date,
+       CAST(CASE WHEN l.dpd >= 30 THEN 1 ELSE 0 END AS INTEGER) AS label,
+       count(DISTINCT h.loan_id) AS prior_loans, count(*) FILTER (h.dpd >= 30) AS prior_late_months,
+       CAST(max(h.dpd) AS INTEGER) AS prior_max_dpd,
+       CAST(coalesce(sum(h.balance) FILTER (
+           h.snapshot_date = date_trunc('month', l.loan_start_date) - INTERVAL 1 MONTH), 0) AS DECIMAL(28,2)) AS prior_balance
+FROM silver_dpd l LEFT JOIN silver_dpd h ON h.Customer_ID = l.Customer_ID AND h.snapshot_date < l.loan_start_date
+WHERE l.mob = 6 GROUP BY ALL
+"""

@@ -27,7 +27,9 @@ def _train(spark: SparkSession, tables_dir: str):
     data_path = os.path.join(root, "training_set")
     data.write.mode("overwrite").parquet(data_path)
     data = spark.read.parquet(data_path)
-    train, test = data.randomSplit([0.8, 0.2], seed=SPLIT_SEED)
+    # All rows of a customer share their features, so they stand on the same side.
+    held_out = F.pmod(F.xxhash64(F.lit(SPLIT_SEED), "Customer_ID"), F.lit(5)) == 0
+    train, test = data.where(~held_out), data.where(held_out)
     return store, train, test, models.fit_default_model(train)
 
 

@@ -3,21 +3,15 @@
 * distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``);
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``),
   which returns values from the input;
-* heavy hitters use a Misra-Gries summary per partition (at most ``k``
-  counters in memory), merged by summing counters: a key's estimate is never
-  above its true count and never below it by more than ``N / (k + 1)``.
+* heavy hitters use Spark's frequent-items summary (``approx_top_k``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from riskfold.sources import workspace
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[Column | str], value: str, rsd: float = 0.01) -> DataFrame:
@@ -36,64 +30,18 @@ def approx_quantiles(df: DataFrame, value: str, probabilities: Sequence[float],
     return out.select(*keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probabilities))])
 
 
-SUMMARY = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("total", T.LongType()),
-])
-
-
-def _misra_gries(k: int):
-    """Per-partition summary function; self-contained so it ships to any worker by value."""
-
-    def reduce(counters: dict, size: int) -> dict:
-        # Keep at most `size` counters: subtract the (size+1)-th largest count from all.
-        if len(counters) <= size:
-            return counters
-        cut = sorted(counters.values(), reverse=True)[size]
-        return {key: n - cut for key, n in counters.items() if n > cut}
-
-    def summarise(batches):
-        counters: dict = {}
-        total = 0
-        for batch in batches:
-            keys = batch["key"].dropna()
-            total += len(keys)
-            for key, n in keys.value_counts(sort=False).items():
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > 2 * k:
-                counters = reduce(counters, k)
-        counters = reduce(counters, k)
-        rows = pd.DataFrame({"key": list(counters), "count": list(counters.values())}, columns=["key", "count"])
-        rows["count"] = rows["count"].astype("int64")
-        rows["total"] = pd.Series([None] * len(rows), dtype="Int64")
-        marker = pd.DataFrame({"key": [None], "count": [0], "total": [total]})
-        yield pd.concat([rows, marker.astype({"count": "int64", "total": "Int64"})], ignore_index=True)
-
-    return summarise
-
-
 def heavy_hitters(df: DataFrame, key: str, share: float, k: int = 10000) -> DataFrame:
-    """Keys holding at least about ``share`` of all non-NULL rows, with estimated counts.
+    """Keys holding at least ``share`` of all non-NULL rows, with estimated counts.
 
-    One pass: each partition keeps at most ``k`` Misra-Gries counters and emits
-    them with its row count; the summaries are summed by key (a shuffle of at
-    most ``k`` rows per partition). Estimates undercount by at most
-    ``N / (k + 1)``, so reporting estimates of at least ``(share - 1/(k+1)) N``
-    returns every key holding ``share`` of the rows and none holding less than
-    ``share - 1/(k+1)``.
+    One aggregation, with a summary of bounded size per task. No such key is
+    missed. Spark's estimates exceed the true count by at most 3.5 / m of all
+    rows, where m is at least 4/3 of the items tracked. That much is taken off,
+    so a reported count is never above the true one and never below it by more
+    than 1 / (k + 1) of all rows.
     """
-    summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(_misra_gries(k), SUMMARY)
-    # The merged summary is small (at most k rows per input partition). It is
-    # written once, so the table is read in one pass; its total row gives N.
-    path = workspace.new_run_dir(df.sparkSession, "heavy_hitters")
-    summaries.groupBy("key").agg(
-        F.sum("count").alias("estimate"), F.sum("total").alias("total")
-    ).write.parquet(path)
-    merged = df.sparkSession.read.parquet(path)
-    total = merged.where(F.col("key").isNull()).select("total").first()
-    n = int(total[0] or 0) if total else 0
-    slack = 1.0 / (k + 1)
-    return merged.where(
-        F.col("key").isNotNull() & (F.col("estimate") >= F.lit((share - slack) * n))
-    ).select(F.col("key").alias(key), F.col("estimate").cast("bigint").alias("rows_estimate"))
+    tracked, most = 4 * k, min(k, int(2 / share))  # fewer keys than ``most`` can hold the share
+    found = df.where(F.col(key).isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(`{key}`, {most}, {tracked})").alias("top"))
+    excess = F.floor(F.col("total") * (3.5 * 3 / 4 / tracked))
+    return found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= share * F.col("total")).select(
+        F.col("t.item").alias(key), (F.col("t.count") - excess).cast("bigint").alias("rows_estimate"))

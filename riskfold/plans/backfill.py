@@ -2,28 +2,31 @@
 
 Each layer is one Spark job over the whole month range (not one job per
 month): the ledger is scanned once, rows are routed to month partitions, and
-the listed months are replaced atomically per job. After a layer commits, its
-months are recorded in a manifest; a restarted backfill re-runs only months
-missing from the manifest, and re-running a finished month rewrites it
-identically.
+the listed months are replaced atomically per job. A manifest records for each
+layer and month when a write began, when it committed, which write of the layer
+before it was read, and the label definition. A restarted backfill re-runs every
+month whose newest write did not commit, or whose source has changed since.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold import schemas
-from riskfold.functions import calendar
+from riskfold.functions import calendar, delinquency
 from riskfold.operators import labels as label_ops
 from riskfold.operators import ledger as ledger_ops
+from riskfold.operators.latest import latest_per_key
 from riskfold.sources import stores
 
 MANIFEST = T.StructType([
@@ -31,7 +34,11 @@ MANIFEST = T.StructType([
     T.StructField("snapshot_date", T.DateType()),
     T.StructField("rows", T.LongType()),
     T.StructField("run_id", T.StringType()),
+    T.StructField("source_id", T.StringType()),
+    T.StructField("label_def", T.StringType()),
+    T.StructField("recorded_ns", T.LongType()),
 ])
+SOURCES = {"silver": "bronze", "gold": "silver"}
 
 
 @dataclass(frozen=True)
@@ -60,20 +67,49 @@ class LabelBranch:
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}[name]
 
 
-def _record(spark: SparkSession, branch: LabelBranch, layer: str, counts: dict[dt.date, int]) -> None:
+def _newest_writes(spark: SparkSession, branch: LabelBranch, layer: str) -> dict[dt.date, Row]:
+    """The newest manifest entry of each month of ``layer``; ``rows`` is NULL until the write commits."""
+    try:
+        entries = spark.read.schema(MANIFEST).parquet(branch.manifest)
+    except AnalysisException:  # no manifest yet
+        return {}
+    newest = latest_per_key(entries.where(F.col("layer") == layer), ["snapshot_date"], ["recorded_ns"])
+    return {r["snapshot_date"]: r for r in newest.collect()}  # one row per month
+
+
+def _recorded(
+    spark: SparkSession, branch: LabelBranch, layer: str, months: list[dt.date],
+    write: Callable[[], dict[dt.date, int]], label_def: str | None = None,
+) -> dict[dt.date, int]:
+    """Run ``write`` between a manifest entry that it began and one that it committed."""
     run_id = uuid.uuid4().hex
-    rows = [(layer, m, int(n), run_id) for m, n in counts.items()]
-    spark.createDataFrame(rows, MANIFEST).write.mode("append").parquet(branch.manifest)
+    before = _newest_writes(spark, branch, SOURCES[layer]) if layer in SOURCES else {}
 
+    def record(counts: dict[dt.date, int | None]) -> None:
+        rows = [(layer, m, n, run_id, before[m]["run_id"] if m in before else None, label_def, time.time_ns())
+                for m, n in counts.items()]
+        spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(branch.manifest)
 
-def finished_months(spark: SparkSession, branch: LabelBranch, layer: str) -> set[dt.date]:
-    """Months whose ``layer`` write has committed, from the manifest (one row per month)."""
-    try:
-        done = spark.read.schema(MANIFEST).parquet(branch.manifest)
-    except AnalysisException:  # no manifest yet: nothing finished
-        return set()
-    rows = done.where(F.col("layer") == layer).select("snapshot_date").distinct().collect()
-    return {r["snapshot_date"] for r in rows}
+    record(dict.fromkeys(months))
+    counts = write()
+    record(counts)
+    return counts
+
+
+def finished_months(
+    spark: SparkSession, branch: LabelBranch, layer: str, label_def: str | None = None
+) -> set[dt.date]:
+    """Months whose newest ``layer`` write committed and used the newest write of the layer before it.
+
+    Labels must also have the definition ``label_def``.
+    """
+    newest = _newest_writes(spark, branch, layer)
+    done = {m for m, entry in newest.items() if entry["rows"] is not None and entry["label_def"] == label_def}
+    if layer in SOURCES:
+        source = _newest_writes(spark, branch, SOURCES[layer])
+        done = {m for m in done if m in source and source[m]["rows"] is not None
+                and source[m]["run_id"] == newest[m]["source_id"]}
+    return done
 
 
 def land_ledger(ledger: DataFrame, branch: LabelBranch, months: list[dt.date]) -> dict[dt.date, int]:
@@ -81,9 +117,8 @@ def land_ledger(ledger: DataFrame, branch: LabelBranch, months: list[dt.date]) -
     if not months:
         return {}
     sliced = ledger_ops.month_slices(ledger, months[0], months[-1]).where(F.col("snapshot_date").isin(months))
-    counts = stores.write_months(sliced, branch.bronze, months)
-    _record(ledger.sparkSession, branch, "bronze", counts)
-    return counts
+    return _recorded(ledger.sparkSession, branch, "bronze", months,
+                     lambda: stores.write_months(sliced, branch.bronze, months))
 
 
 def read_bronze(spark: SparkSession, branch: LabelBranch) -> DataFrame:
@@ -96,9 +131,7 @@ def derive_silver(spark: SparkSession, branch: LabelBranch, months: list[dt.date
         return {}
     bronze = read_bronze(spark, branch).where(F.col("snapshot_date").isin(months))
     silver = ledger_ops.with_delinquency(ledger_ops.typed_ledger(bronze))
-    counts = stores.write_months(silver, branch.silver, months)
-    _record(spark, branch, "silver", counts)
-    return counts
+    return _recorded(spark, branch, "silver", months, lambda: stores.write_months(silver, branch.silver, months))
 
 
 def read_silver(spark: SparkSession, branch: LabelBranch) -> DataFrame:
@@ -115,9 +148,8 @@ def derive_labels(
     # Labels are a small share of the ledger: rebalance them so each month is
     # written as a few well-sized files instead of one sliver per silver task.
     labels = label_ops.label_store(silver, dpd, mob).hint("rebalance", "snapshot_date")
-    counts = stores.write_months(labels, branch.gold, months)
-    _record(spark, branch, "gold", counts)
-    return counts
+    return _recorded(spark, branch, "gold", months, lambda: stores.write_months(labels, branch.gold, months),
+                     delinquency.label_definition(dpd, mob))
 
 
 def read_labels(spark: SparkSession, branch: LabelBranch) -> DataFrame:
@@ -135,8 +167,9 @@ def run_label_backfill(
 ) -> dict[str, dict[dt.date, int]]:
     """Run bronze, silver and gold for every month from ``start``'s month to ``end``.
 
-    With ``only_unfinished`` each layer runs only the months its manifest does
-    not list, which resumes a backfill that stopped part way.
+    With ``only_unfinished`` each layer runs only the months that
+    ``finished_months`` does not list, which resumes a backfill that stopped
+    part way.
     """
     spark = ledger.sparkSession
     months = calendar.month_starts(start, end)
@@ -144,7 +177,8 @@ def run_label_backfill(
     def todo(layer: str) -> list[dt.date]:
         if not only_unfinished:
             return months
-        done = finished_months(spark, branch, layer)
+        done = finished_months(
+            spark, branch, layer, delinquency.label_definition(dpd, mob) if layer == "gold" else None)
         return [m for m in months if m not in done]
 
     return {

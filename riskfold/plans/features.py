@@ -132,10 +132,10 @@ def build_store(spark: SparkSession, branch: FeatureBranch, silver: dict[str, Da
     return stores.read_table(spark, branch.store, schemas.FEATURE_STORE), vocabulary
 
 
-def silver_row_counts(silver: dict[str, DataFrame]) -> DataFrame:
-    """Rows of each written silver table, one row per table."""
+def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each written table, one row per table."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-             for name, df in silver.items()]
+             for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

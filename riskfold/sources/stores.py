@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +45,8 @@ def write_months(
     observation = Observation(f"months_{abs(hash(root)) % 10**9}")
     metrics = [F.count_if(F.col(partition) == F.lit(m)).alias(m.isoformat()) for m in months]
     rows = df.where(F.col(partition).isin(months)).observe(observation, *metrics)
+    nested = bool(partition_by) and list(partition_by) != [partition]
+    held = _nested_partitions(df, root, partition_by, months, partition) if nested else set()
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -52,21 +55,32 @@ def write_months(
     )
     counts = {m: int(observation.get.get(m.isoformat(), 0) or 0) for m in months}
     empty = [m for m, n in counts.items() if n == 0]
-    if empty and partition_by and list(partition_by) != [partition]:
-        _clear_nested(df, root, partition_by, empty, partition)
-    elif empty:
+    if held:
+        fresh = df.where(F.col(partition).isin(months)).select(*partition_by).distinct().collect()
+        _clear_nested(df, root, partition_by, held - {tuple(r) for r in fresh})
+    elif empty and not nested:
         clear_months(spark, root, df.schema, empty, partition)
     return counts
 
 
-def _clear_nested(df: DataFrame, root: str, partition_by: Sequence[str], months: Sequence[dt.date],
-                  partition: str) -> None:
-    """Empty the months of a store that is partitioned by more columns than the month."""
-    spark = df.sparkSession
-    held = spark.read.schema(df.schema).parquet(root).where(F.col(partition).isin(list(months)))
-    inner = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name not in partition_by]))
-    for values in held.select(*partition_by).distinct().collect():  # one row per folder of these months
-        inner.write.mode("overwrite").parquet("/".join([root.rstrip("/"), *(f"{c}={values[c]}" for c in partition_by)]))
+def _nested_partitions(df: DataFrame, root: str, partition_by: Sequence[str], months: Sequence[dt.date],
+                       partition: str) -> set[tuple]:
+    """Folders of these months that hold rows, in a store that is partitioned by more than the month."""
+    try:
+        stored = df.sparkSession.read.schema(df.schema).parquet(root)
+    except AnalysisException:  # no store yet
+        return set()
+    found = stored.where(F.col(partition).isin(list(months))).select(*partition_by).distinct()
+    return {tuple(r) for r in found.collect()}
+
+
+def _clear_nested(df: DataFrame, root: str, partition_by: Sequence[str], stale: set[tuple]) -> None:
+    """Empty the partitions whose rows a write has not replaced."""
+    inner = T.StructType([f for f in df.schema.fields if f.name not in partition_by])
+    empty = df.sparkSession.createDataFrame([], inner)
+    for values in stale:
+        empty.write.mode("overwrite").parquet(
+            "/".join([root.rstrip("/"), *(f"{c}={v}" for c, v in zip(partition_by, values))]))
 
 
 def replace_partitions(df: DataFrame, root: str, column: str, values: Sequence) -> dict:

@@ -65,3 +65,8 @@ def test_no_cross_or_nested_loop_joins(spark):
     for job in jobs:
         text = plan(job(spark, tables_dir()))
         assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, job.__name__
+
+
+def test_month_filter_passes_the_choice_of_versions(spark):
+    text = plan(ledger_jobs.top_customers_by_balance(spark, tables_dir()))
+    assert "EqualTo(snapshot_date,2024-12-01)" in text

@@ -87,23 +87,3 @@ def test_stratified_sample_bounds(spark):
         assert abs(kept.get(label, 0) - mean) <= 4 * math.sqrt(mean * (1 - f)) + 1
     again = ledger_jobs.stratified_label_sample(spark, tables_dir())
     assert again.count() == sum(kept.values())
-
-
-def test_partition_summary_is_bounded():
-    import random
-
-    import pandas as pd
-
-    rng = random.Random(9)
-    keys = ["hot"] * 3000 + [f"k{rng.randint(0, 5000)}" for _ in range(7000)] + [None] * 10
-    rng.shuffle(keys)
-    batches = [pd.DataFrame({"key": keys[i:i + 997]}) for i in range(0, len(keys), 997)]
-    out = next(sketches._misra_gries(50)(iter(batches)))
-    counters = out[out["key"].notna()]
-    assert len(counters) <= 50
-    total = int(out.loc[out["key"].isna(), "total"].iloc[0])
-    assert total == 10000
-    exact = Counter(k for k in keys if k is not None)
-    for key, est in zip(counters["key"], counters["count"]):
-        assert exact[key] - total / 51 <= est <= exact[key]
-    assert "hot" in set(counters["key"])
