@@ -20,8 +20,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the least id, of each near-duplicate group; documents without an id stay."""
-    groups = simhash.near_duplicates(docs, words_per_shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    return simhash.without_copies(docs, words_per_shingle=3, max_bits=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -64,15 +64,18 @@ def fingerprint(text: bytes, words_per_shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """(doc_id, bits): the fingerprint of each whole text."""
+    """(doc_id, text_hash, bits): the fingerprint of each whole text, with a hash that tells texts of one id apart."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [fingerprint(t.as_py() or b"", words_per_shingle) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.int64())], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(bits, pa.int64())],
+                ["doc_id", "text_hash", "bits"])
 
     return map_batches(
-        documents.select("doc_id", F.col("text").cast("binary").alias("text")), of_batches, "doc_id long, bits long")
+        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")),
+        of_batches, "doc_id long, text_hash long, bits long")
 
 
 def _turned(bits: Column, segment: int) -> Column:
@@ -134,10 +137,25 @@ def links(classes: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """(doc_id, bits, component_id) per document; a group is named by its least ``doc_id``."""
+    """(doc_id, text_hash, bits, component_id) per document; a group is named by its least ``doc_id``."""
     marked = saved(fingerprints(documents, words_per_shingle), "fingerprints")
     classes = marked.groupBy("bits").agg(F.min("doc_id").alias("id"))
     groups = connected_components(links(classes.where("id IS NOT NULL"), max_bits))
     named = classes.join(groups, classes["id"] == groups["node"], "left").select(
         "bits", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(named, "bits").select("doc_id", "bits", "component_id")
+    return marked.join(named, "bits").select("doc_id", "text_hash", "bits", "component_id")
+
+
+def without_copies(documents: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``documents`` with one row left of each near-duplicate group, that with the least ``doc_id``.
+
+    All columns stay as they are. Rows without an id stay. Of rows that repeat both id and text one
+    stays; other texts under the same id are judged by themselves.
+    """
+    groups = near_duplicates(documents, words_per_shingle, max_bits)
+    copies = saved(groups.where("doc_id IS NOT NULL").groupBy("doc_id", "text_hash").agg(
+        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n")).where(
+        "doc_id != component_id OR n > 1"), "copies")
+    same = (documents["doc_id"] == copies["doc_id"]) & (F.xxhash64(documents["text"]) == copies["text_hash"])
+    repeated = documents.join(copies.where("doc_id = component_id"), same, "left_semi")
+    return documents.join(copies, same, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))

@@ -43,9 +43,10 @@ class WholeText:
 
 
 class ByteLevel:
-    """Byte-level BPE run by ``tiktoken``."""
+    """Byte-level BPE run by ``tiktoken``, which gives up on very long white space; ``whole`` takes such texts."""
 
-    def __init__(self, vocabulary: dict[str, int], special: dict[str, int]):
+    def __init__(self, vocabulary: dict[str, int], special: dict[str, int], whole: WholeText):
+        self.whole = whole
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
@@ -54,7 +55,10 @@ class ByteLevel:
             "vocabulary", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: bytes) -> bytes:
-        return self.encoding.encode_to_numpy(text.decode(), allowed_special="all").astype("<u4").tobytes()
+        try:
+            return self.encoding.encode_to_numpy(text.decode(), allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # the pattern's stack is full
+            return self.whole.ids(text)
 
 
 class WordLevel(dict):
@@ -106,7 +110,7 @@ def load_tokenizer(path: str) -> WholeText | ByteLevel | WordLevel:
         return WholeText(tokenizer)
     if (before.get("type"), spec["normalizer"]) == ("ByteLevel", None) and before["use_regex"] \
             and not before["add_prefix_space"] and _ranked_by_id(spec["model"]):
-        return ByteLevel(spec["model"]["vocab"], {t["content"]: t["id"] for t in added})
+        return ByteLevel(spec["model"]["vocab"], {t["content"]: t["id"] for t in added}, WholeText(tokenizer))
     steps = before.get("pretokenizers") or [{}]
     normal = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
     if normal == ["NFC", "Replace", "Lowercase"] and steps[0].get("pattern") == {"Regex": WORD_PATTERN} \

@@ -53,6 +53,15 @@ def test_copies_and_blank_texts_form_groups(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).isEmpty()
 
 
+def test_one_row_of_each_group_stays(spark):
+    text, other = " ".join(f"word{i}" for i in range(400)), " ".join(f"thing{i}" for i in range(300))
+    rows = [(2, text), (1, text), (1, text), (3, other), (2, "a text under an id seen before"), (None, text), (None, None)]
+    left = simhash.without_copies(spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA))
+    assert left.columns == ["doc_id", "text", "key", "bits"]
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == sorted(
+        [(1, text), (3, other), (2, "a text under an id seen before"), (0, text), (0, "")])
+
+
 def expected_cut(texts, width):
     first, out = {}, {}
     for doc_id, text in enumerate(texts):

@@ -34,6 +34,12 @@ def test_ids_equal_the_librarys(name):
         assert np.frombuffer(own.ids(text.encode()), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space_is_tokenized():
+    text = "a" + " " * 1_000_000
+    ids = load_tokenizer(path("byte_bpe_50k.json")).ids(text.encode())
+    assert len(ids) // 4 == len(Tokenizer.from_file(path("byte_bpe_50k.json")).encode(text).ids)
+
+
 def test_counts_come_from_the_cache_the_second_time(spark, tmp_path):
     texts, cache = ["one two", None, "", "one two", "three " * 900], str(tmp_path / "counts")
     for _ in range(2):
