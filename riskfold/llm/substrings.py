@@ -49,6 +49,9 @@ def _recompress(names, low, high, salt):
     last = np.append(first[1:], len(names)) - 1
     single = alone[first]
     before, after = np.maximum(first - 1, 0), np.minimum(last + 1, len(names) - 1)
+    # A neighbour of the same name stays out of a run only if its own other neighbour joins it.
+    before = np.maximum(before - (names[before] == names[first]), 0)
+    after = np.minimum(after + (names[after] == names[last]), len(names) - 1)
     joined = np.where(last > first, mix(names[first] * np.uint64(3) + np.where(
         single, (last - first).astype(np.uint64), names[last]), salt + 1), names[first])
     return joined, np.where(single, low[before], low[first]), np.where(single, high[after], high[last])
@@ -57,9 +60,9 @@ def _recompress(names, low, high, salt):
 def window_anchors(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, at, anchor, code) of every window of ``width`` words in ``texts``."""
     words, firsts = text_words(texts)
-    # A symbol of its own before each text keeps windows and symbols from crossing texts.
-    walls = firsts[:-1] + np.arange(len(texts))
-    places = np.ones(len(words) + len(texts), bool)
+    # A symbol of its own before each text and after the last keeps windows and symbols from crossing texts.
+    walls = firsts + np.arange(len(texts) + 1)
+    places = np.ones(len(words) + len(walls), bool)
     places[walls] = False
     codes = mix(np.arange(len(places), dtype=np.uint64), 7)
     codes[places] = words

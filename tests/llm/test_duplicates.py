@@ -87,6 +87,26 @@ def test_repeated_windows_are_cut_exactly(spark, width):
     assert {r.doc_id: (r.n_words, r.n_removed, bytes(r.kept)) for r in rows} == expected_cut(texts, width)
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefgh"])
+def test_equal_windows_have_equal_anchors_wherever_they_lie(letters):
+    rng = random.Random(len(letters))
+    texts = [" ".join(rng.choice(letters) for _ in range(rng.randint(5, 60))).encode() for _ in range(400)]
+    texts += [b"x " + t + b" y" for t in texts]
+    anchors = {}
+    for part in (texts, *([t] for t in texts)):  # every text also comes last once
+        for text, at, anchor, _ in zip(*substrings.window_anchors(part, 5)):
+            anchors.setdefault(tuple(part[text].split()[at:at + 5]), set()).add(int(anchor))
+    assert {len(found) for found in anchors.values()} == {1}
+
+
+def test_repeats_are_cut_at_ends_of_partitions_and_beside_doubled_words(spark):
+    rng = random.Random(8)
+    passages = [[w for _ in range(9) for w in [rng.choice("abcdefgh")] * rng.randint(1, 2)] for _ in range(40)]
+    texts = [" ".join(p) for p in passages] * 2 + [f"{i} {' '.join(p)} {-i}" for i, p in enumerate(passages)]
+    rows = substrings.remove_repeats(documents(spark, texts).repartition(40), 7).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, bytes(r.kept)) for r in rows} == expected_cut(texts, 7)
+
+
 def test_edited_items_are_found_and_others_left_alone(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(3000)]
