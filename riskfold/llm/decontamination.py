@@ -6,7 +6,8 @@ or punctuation. The search narrows in three steps:
 
 1. An edit breaks at most two pairs of neighbouring words. A window of an
    item's length can thus only match if enough of its word pairs belong to the
-   benchmark. Running counts settle this for every position and length.
+   benchmark. Running counts settle this for every position and length. Windows
+   may run past the end of a document, as copies with dropped words need.
 2. Each remaining window is embedded by a random walk (CGK): the walk copies a
    word to the output and moves on or stays, as a hash of the word and the step
    decides. Sequences a few edits apart soon walk together, so their outputs
@@ -75,8 +76,8 @@ def repetitions(recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - AGREEING ** SAMPLED))
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, repeats: int) -> np.ndarray:
-    """Keys, one column per repetition, of the sequences ``words[start:start + size]``.
+def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, stops: np.ndarray, repeats: int) -> np.ndarray:
+    """Keys, one column per repetition, of the sequences ``words[start:start + size]``, blank from ``stop`` on.
 
     The sampled places are fractions of the walk, which takes three steps for each word.
     """
@@ -85,7 +86,7 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, repeats:
     last = int(wanted.max(initial=0))
     turns = random.integers(1 << 63, size=(last + 1, repeats), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     ends = np.append(words, np.uint64(0))
-    at, stop = np.repeat(starts[:, None], repeats, 1), (starts + sizes)[:, None]
+    at, stop = np.repeat(starts[:, None], repeats, 1), np.minimum(starts + sizes, stops)[:, None]
     sampled = np.zeros(wanted.shape, np.uint64)
     for step in range(last + 1):
         word = ends[np.where(at < stop, at, len(words))]
@@ -111,35 +112,50 @@ class Items:
         self.pairs_by_size = {size: np.unique(np.concatenate([
             word_pairs(self.words[a:a + size]) for a in self.starts[self.sizes == size]]))
             for size in np.unique(self.sizes[self.sizes > 0]).tolist()}
+        self.words_by_size = {size: np.unique(np.concatenate([
+            self.words[a:a + size] for a in self.starts[self.sizes == size]]))
+            for size in self.pairs_by_size if self.pairs_needed(size) < 1}
         self.by_key: dict[tuple[int, int], list[int]] = {}
         filled = np.flatnonzero(self.sizes)
-        keys = walk_keys(self.words, self.starts[filled], self.sizes[filled], self.repeats)
+        keys = walk_keys(self.words, self.starts[filled], self.sizes[filled], firsts[filled + 1], self.repeats)
         for i, row in zip(filled.tolist(), keys.tolist()):
             for key in row:
                 self.by_key.setdefault((int(self.sizes[i]), key), []).append(i)
 
-    def windows(self, words: np.ndarray, text_of: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        """Positions where a window of each length has enough word pairs of the benchmark."""
+    def pairs_needed(self, size: int) -> int:
+        """Word pairs of an item of ``size`` words that the allowed edits leave whole at least."""
+        return size - 1 - 2 * int(self.max_edits * size)
+
+    def windows(self, words: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """Positions where a window of each length has enough word pairs of the benchmark.
+
+        ``stops`` tells for each word where its text ends; windows count as blank from there on.
+        """
         codes = word_pairs(words)
         known = np.zeros(max(len(words), 1), np.int32)
         np.cumsum(self.pairs[codes], out=known[1:])
         places = np.flatnonzero(np.diff(known))
+        last = stops[places] - 1
         for size, own in self.pairs_by_size.items():
-            if size <= len(words):
-                enough = size - 1 - 2 * int(self.max_edits * size)
-                at = np.flatnonzero(known[size - 1:] - known[:len(known) - size + 1] >= enough)
-                # So far pairs of any item counted; now only those of items of this length.
-                # Windows begin with such a pair: if an edit broke an item's first one, its next one will do.
-                same = places[np.isin(codes[places], own)] if len(at) else places
-                at = same[np.isin(same, at, assume_unique=True)]
-                at = at[np.searchsorted(same, at + size - 1) - np.searchsorted(same, at) >= enough]
-                yield at[text_of[at] == text_of[at + size - 1]], size
+            enough = self.pairs_needed(size)
+            if enough < 1:  # edits can break every pair, but not every word
+                yield np.flatnonzero(np.isin(words, self.words_by_size[size])), size
+                continue
+            likely = known[np.minimum(places + size - 1, last)] - known[places] >= enough
+            # So far pairs of any item counted; now only those of items of this length.
+            # Windows begin with such a pair: if an edit broke an item's first one, its next one will do.
+            if likely.any():
+                same = np.isin(codes[places], own)
+                at, end = places[same & likely], np.minimum(places + size - 1, last)[same & likely]
+                same = places[same]
+                yield at[np.searchsorted(same, end) - np.searchsorted(same, at) >= enough], size
 
     def matches(self, texts: list[bytes]) -> dict[tuple[int, int], tuple[int, int]]:
         """(text, item) -> (edits, first word) of the best place of each item found."""
         words, firsts = text_words([t.lower() for t in texts], NOT_ALPHANUMERIC)
         text_of = np.repeat(np.arange(len(texts)), np.diff(firsts))
-        found = [(at, np.full(len(at), size)) for at, size in self.windows(words, text_of) if len(at)]
+        stops = firsts[1:][text_of]
+        found = [(at, np.full(len(at), size)) for at, size in self.windows(words, stops) if len(at)]
         if not found:
             return {}
         starts, sizes = (np.concatenate(column) for column in zip(*found))
@@ -147,14 +163,15 @@ class Items:
         compared = set()
         for part in range(0, len(starts), WINDOWS_AT_ONCE):
             at, size = starts[part:part + WINDOWS_AT_ONCE], sizes[part:part + WINDOWS_AT_ONCE]
-            for p, n, row in zip(at.tolist(), size.tolist(), walk_keys(words, at, size, self.repeats).tolist()):
+            keys = walk_keys(words, at, size, stops[at], self.repeats)
+            for p, n, row in zip(at.tolist(), size.tolist(), keys.tolist()):
                 for item in {i for key in row for i in self.by_key.get((n, key), ())}:
                     text, limit = int(text_of[p]), int(self.max_edits * n)
                     near = p // (limit + 1)  # one comparison covers all windows that begin near here
                     if best.get((text, item), (1,))[0] == 0 or (text, item, near) in compared:
                         continue
                     compared.add((text, item, near))
-                    low = max(near * (limit + 1) - limit, firsts[text])
+                    low = max(near * (limit + 1) - 2 * limit, firsts[text])
                     high = min((near + 1) * (limit + 1) + n + limit, firsts[text + 1])
                     edits = edit_distance(self.words[self.starts[item]:][:n].tolist(), words[low:high].tolist())
                     if edits <= limit and (edits, p - firsts[text]) < best.get((text, item), (n + 1, 0)):

@@ -127,6 +127,23 @@ def test_edited_items_are_found_and_others_left_alone(spark):
     assert decontamination.find_items(documents(spark, texts), benchmark.limit(0)).isEmpty()
 
 
+def test_edited_items_are_found_at_both_ends_of_documents(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(3000)]
+    items = [" ".join(rng.sample(words, rng.randint(6, 40))) for _ in range(30)] + ["solitary"]
+    texts, truth = ["before solitary after", "solitary"], {(0, 30), (1, 30)}
+    for i, item in enumerate(items[:30]):
+        middle, other = item.split(), " ".join(rng.sample(words, 40))
+        del middle[len(middle) // 2]
+        for edited in (" ".join(middle), "changed " + item.split(" ", 1)[1]):
+            for text in (edited, f"{edited} {other}", f"{other} {edited}"):
+                truth.add((len(texts), i))
+                texts.append(text)
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_items(documents(spark, texts), benchmark).collect()}
+    assert found <= truth and len(found) >= 0.95 * len(truth) and {(0, 30), (1, 30)} <= found
+
+
 def test_edit_distance_within_text():
     assert decontamination.edit_distance([1, 2, 3], [9, 1, 2, 3, 9]) == 0
     assert decontamination.edit_distance([1, 2, 3, 4], [9, 1, 3, 4, 9]) == 1
