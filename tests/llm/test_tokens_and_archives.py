@@ -97,3 +97,20 @@ def test_quality_is_learned_from_text_despite_useless_metadata(spark):
     scores = {r.doc_id: r.score for r in quality_model.score(table, quality_model.fit(table, labels)).collect()}
     assert sum((scores[i] >= 0.5) == bool(i % 2) for i in range(120, 300)) >= 175
     assert quality_model.score(table, quality_model.fit(table, labels.limit(0))).first().score == 0.5
+
+
+def test_quality_views_learn_from_all_documents_and_from_repeated_ids_once(spark):
+    rng = random.Random(7)
+    kinds = [("calm prose", "en", "good", 100), ("$$$ !!!", "de", "bad", 5000)]
+    rows = [(i, " ".join(rng.choices(kinds[i % 2][0].split(), k=20)), *kinds[i % 2][1:]) for i in range(200)]
+    # Words of a rare kind of text, of which no document has a label; only its metadata tells its quality.
+    rare = [(i, " ".join(rng.choices(["zebra", "quilt"] if i % 2 else ["vivid", "jumbo"], k=20)), *kinds[i % 2][1:])
+            for i in range(200, 3200)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    table = spark.createDataFrame(rows + rare + [rows[0]] * 500, schema)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)], "doc_id long, quality int")
+    ids, y, views = quality_model.labelled_sample(table, labels, 2000)
+    assert sorted(ids) == [*range(200)] and len(y) == len(views[0]) == 200
+    model = quality_model.fit(table, labels)
+    odds = model.text.scores([b"zebra quilt zebra", b"vivid jumbo vivid"])
+    assert odds[0, 1] - odds[0, 0] < -1 and odds[1, 1] - odds[1, 0] > 1
