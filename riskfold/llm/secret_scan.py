@@ -7,7 +7,9 @@ by how random they look, as generated keys do and words do not:
    characters and gives its alphabet.
 2. Equal pairs of characters are counted. Ordinary text repeats characters
    far more often than a key; how unlikely so few repeats are in ordinary text
-   gives a p-value, which long tokens make small and short ones cannot.
+   gives a p-value, which long tokens make small and short ones cannot. Base32
+   keys repeat too often for that. Their p-value is the likelihood of the token's
+   characters in upper-case text over that in a uniform alphabet.
 3. The Benjamini-Hochberg rule, weighted by token length, bounds the share of
    false finds among all tokens of a document.
 4. A find must also pass three tests of randomness over its alphabet: the
@@ -23,6 +25,8 @@ repeated rows repeat in the result and an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +53,10 @@ ENCODINGS = {
     "base32": (r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
     "base64": (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.066),
 }
+# Per cent of each letter in English text; one character in fifty of upper-case tokens is taken to be a digit.
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4,
+           6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074)
+UPPER_CASE = [0.98 * share / sum(LETTERS) for share in LETTERS] + [0.02 / 6] * 6
 FALSE_DISCOVERY_RATE = 0.01
 CRITICAL = 2.94  # two-sided normal quantile of 1 % shared by the three tests
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -87,7 +95,7 @@ def _battery(token: Column) -> Column:
     """(p, random): p-value of so few equal pairs in ordinary text, and whether the three tests pass."""
     body = F.rtrim(token, F.lit("="))
 
-    def judged(value: Column, alphabet: str, ordinary: float) -> Column:
+    def judged(value: Column, alphabet: str, ordinary: float, shares: list[float] | None = None) -> Column:
         size = len(alphabet)
 
         def of_codes(codes: Column) -> Column:
@@ -101,6 +109,9 @@ def _battery(token: Column) -> Column:
             expected = n * (n - 1) / 2 * ordinary
             rare = F.when(pairs < expected, F.exp(-F.pow(pairs - expected, F.lit(2.0)) / (2 * expected))) \
                 .otherwise(F.lit(1.0))
+            if shares:  # a likelihood ratio bounds the p-value (Markov's inequality)
+                weights = F.array(*[F.lit(math.log(share * size)) for share in shares])
+                rare = F.least(F.lit(1.0), F.exp(total(F.transform(codes, lambda c: F.get(weights, c - 1)))))
             uniform = (squares * size / n - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
             following = lambda f: total(F.transform(codes, lambda c, i: F.coalesce(
                 f(c, F.get(codes, i + 1)), F.lit(0.0))))
@@ -116,7 +127,7 @@ def _battery(token: Column) -> Column:
     (hexes, hex_set, hex_rate), (thirties, base32, rate32), (_, base64, rate64) = ENCODINGS.values()
     return (
         F.when(body.rlike(hexes), judged(F.lower(body), hex_set, hex_rate))
-        .when(body.rlike(thirties), judged(body, base32, rate32))
+        .when(body.rlike(thirties), judged(body, base32, rate32, UPPER_CASE))
         .otherwise(judged(F.translate(body, "-_", "+/"), base64, rate64))
     )
 
