@@ -218,10 +218,15 @@ def fit(documents: DataFrame, labels: DataFrame, labelled: int = 2000, rounds: i
     others = documents.where(F.col("doc_id").isNull() | ~F.col("doc_id").isin(ids)).withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(GROUPS)).cast("int"))
     models = [train(x[used], y[used], 2) for x in views]
+    taught = [(x[:0], y[:0]) for x in views]
     for n in range(rounds):
-        taught = exchange(others, tuple(models), float(y[used].mean()), share * (n + 1))
-        models = [train(np.concatenate([x[used], more]), np.concatenate([y[used], label]), 2) if len(label) else
-                  train(x[used], y[used], 2) for x, (more, label) in zip(views, taught)]
+        new = exchange(others, tuple(models), float(y[used].mean()), share * (n + 1))
+        for v, (means, label) in enumerate(new):
+            stays = ~np.isin(taught[v][1], label)  # a teacher that is no longer sure takes nothing back
+            taught[v] = (np.concatenate([taught[v][0][stays], means.reshape(-1, views[v].shape[1])]),
+                         np.concatenate([taught[v][1][stays], label]))
+        models = [train(np.concatenate([x[used], more]), np.concatenate([y[used], label]), 2)
+                  for x, (more, label) in zip(views, taught)]
     slope_text, slope_meta, offset = _calibrate(
         np.column_stack([_odds(m, x[held]) for x, m in zip(views, models)]), y[held])
     return QualityModel(*models, (float(slope_text), float(slope_meta)), float(offset))
