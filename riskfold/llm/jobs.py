@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import (
-    decontamination, language_id, packing, quality_model, quality_rules, secret_scan, simhash, substrings,
-    token_counts, warc,
+    decontamination, language_id, packing, periodic_runs, quality_model, quality_rules, secret_scan, simhash,
+    substrings, token_counts, warc,
 )
 from riskfold.llm.storage import read_corpus
 from riskfold.sources.workspace import new_run_dir
@@ -98,3 +98,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_corpus(spark, tables_dir, "documents")
     model = quality_model.fit(documents, read_corpus(spark, tables_dir, "labels"))
     return quality_model.score(documents, model).withColumn("kept", F.col("score") >= 0.5)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """The looping stretches of every document: how many, the strongest one, and digests of all and of the text without them."""
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return periodic_runs.periodic_runs(documents).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+        F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
