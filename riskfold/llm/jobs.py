@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import (
-    decontamination, language_id, packing, periodic_runs, quality_model, quality_rules, secret_scan, simhash,
-    substrings, token_counts, warc,
+    decontamination, language_id, packing, periodic_runs, quality_model, quality_rules, resampling, secret_scan,
+    simhash, substrings, token_counts, warc,
 )
 from riskfold.llm.storage import read_corpus
 from riskfold.sources.workspace import new_run_dir
@@ -108,3 +108,8 @@ def periodic_run_report(documents: DataFrame) -> DataFrame:
         F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli"),
         F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the tenth drawn by it."""
+    return resampling.resample(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark"))
