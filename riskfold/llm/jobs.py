@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import (
-    decontamination, language_id, packing, periodic_runs, quality_model, quality_rules, resampling, secret_scan,
-    simhash, substrings, token_counts, warc,
+    decontamination, language_id, minhash, packing, periodic_runs, quality_model, quality_rules, resampling,
+    secret_scan, simhash, substrings, token_counts, warc,
 )
 from riskfold.llm.storage import read_corpus
 from riskfold.sources.workspace import new_run_dir
@@ -113,3 +113,8 @@ def periodic_run_report(documents: DataFrame) -> DataFrame:
 def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight of every document by its likeness to the benchmark, and the tenth drawn by it."""
     return resampling.resample(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, and the one of each that is kept."""
+    return minhash.near_duplicates(read_corpus(spark, tables_dir, "documents"), words_per_shingle=3, percent=85)
