@@ -3,7 +3,8 @@
 All of them are built-in Spark expressions (no Python UDFs), safe under ANSI
 mode: bad text gives NULL through ``try_cast`` instead of raising.
 
-A number is an optional sign, digits, and an optional dot followed by digits.
+A number is an optional sign, digits with at most one dot anywhere ('.5', '5.'),
+and an optional exponent ('1e3', '2E-1').
 Rounding is half away from zero (decimal rounding, not binary floating point).
 """
 
@@ -25,8 +26,9 @@ def _text(c: Column | str) -> Column:
 # Text = junk + number + junk, the junk holding no digit. Extracting the
 # number with one anchored pattern is the same as stripping the junk and then
 # testing the rest, with one regular expression instead of three.
-_WHOLE_AMOUNT = r"^([+-]?[0-9]+(?:\.[0-9]+)?)[^0-9]*$"
-_AMOUNT = r"^[^0-9]*([0-9]+(?:\.[0-9]+)?)[^0-9]*$"
+_EXPONENT = r"(?:[eE][+-]?[0-9]+)?"
+_WHOLE_AMOUNT = r"^([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)" + _EXPONENT + r")[^0-9]*$"
+_AMOUNT = r"^[^0-9]*([0-9]+(?:\.[0-9]*)?" + _EXPONENT + r")[^0-9]*$"
 
 
 def _rounded_number(c: Column | str, pattern: str, decimals: int) -> Column:
@@ -38,7 +40,7 @@ def _rounded_number(c: Column | str, pattern: str, decimals: int) -> Column:
 def parse_whole_amount(c: Column | str) -> Column:
     """Drop trailing non-digits and round to a whole number, keeping the sign.
 
-    ``'52312.68_'`` gives 52313.0, ``'-7.5'`` gives -8.0, and text that is
+    ``'52312.68_'`` gives 52313.0, ``'-7.5'`` gives -8.0, ``'1e3'`` gives 1000.0, and text that is
     not a number (``'_500'``, ``'1,200'``) gives NULL.
     """
     return _rounded_number(c, _WHOLE_AMOUNT, 0)
@@ -47,20 +49,17 @@ def parse_whole_amount(c: Column | str) -> Column:
 def parse_count(c: Column | str) -> Column:
     """Keep only digits and dots and round to an int; NULL when not a number.
 
-    The sign is lost on purpose, so ``'-1'`` reads as 1; ``'10.5'`` rounds to 11.
-    After the strip only digits and dots remain, so the number test is a
-    decimal cast plus a dot at neither end.
+    The sign is lost on purpose, so ``'-1'`` reads as 1, and so is an exponent's letter: ``'1e3'`` reads as 13.
+    ``'10.5'`` rounds to 11.
     """
     kept = F.regexp_replace(_text(c), r"[^0-9.]+", "")
-    dotted_end = kept.startswith(".") | kept.endswith(".")
-    number = F.when(~dotted_end, kept.try_cast(EXACT))
-    return F.round(number, 0).try_cast("int")
+    return F.round(kept.try_cast(EXACT), 0).try_cast("int")
 
 
 def parse_amount(c: Column | str) -> Column:
     """Strip trailing then leading non-digits and round to cents, as a double.
 
-    ``'__10000__'`` gives 10000.0, ``'-4.14'`` gives 4.14 and ``'.5'`` gives 5.0;
+    ``'__10000__'`` gives 10000.0, ``'-4.14'`` gives 4.14, ``'2E-1'`` gives 0.2 and ``'.5'`` gives 5.0;
     text that is still not a number afterwards gives NULL.
     """
     return _rounded_number(c, _AMOUNT, 2)

@@ -7,7 +7,7 @@ into CTEs; every constant is one complete query over the raw tables.
 from riskfold import schemas
 from riskfold.jobs.ledger_sql import LABELS_CTE
 
-_NUMBER = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
+_NUMBER = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 
 def _num(x: str) -> str:

@@ -25,18 +25,20 @@ def apply(spark, fn, values, dtype="string"):
 
 
 def test_whole_amount(spark, ansi):
-    got = apply(spark, parsing.parse_whole_amount, ["52312.68_", "2.5", "-7.5", "_500", "abc", None, "1_000", "12.50_"], "double")
-    assert got == [52313.0, 3.0, -8.0, None, None, None, None, 13.0]
+    got = apply(spark, parsing.parse_whole_amount, ["52312.68_", "2.5", "-7.5", "_500", "abc", None, "1_000", "12.50_",
+                                                  ".5", "5.", "1e3", "2E-1", "-1.5e+2_", "1e", "1e2e3", "1.2.3", "."], "double")
+    assert got == [52313.0, 3.0, -8.0, None, None, None, None, 13.0, 1.0, 5.0, 1000.0, 0.0, -150.0, 1.0, None, None, None]
 
 
 def test_count(spark, ansi):
-    got = apply(spark, parsing.parse_count, ["4_", "-1", "3.0", "10.4", "10.5", "-100", "1.2.3", "_", None, ".5", "5."], "int")
-    assert got == [4, 1, 3, 10, 11, 100, None, None, None, None, None]
+    got = apply(spark, parsing.parse_count, ["4_", "-1", "3.0", "10.4", "10.5", "-100", "1.2.3", "_", None, ".5", "5.", "1e3", "2E-1", "."], "int")
+    assert got == [4, 1, 3, 10, 11, 100, None, None, None, 1, 5, 13, 21, None]
 
 
 def test_amount(spark, ansi):
-    got = apply(spark, parsing.parse_amount, ["__10000__", "809.98_", "-4.14", ".5", "80.416", "1,200.5", "_", None, "12.5.3"], "double")
-    assert got == [10000.0, 809.98, 4.14, 5.0, 80.42, None, None, None, None]
+    got = apply(spark, parsing.parse_amount, ["__10000__", "809.98_", "-4.14", ".5", "80.416", "1,200.5", "_", None, "12.5.3", "5.",
+                                            "1e3", "2E-1", "-3.126e1_"], "double")
+    assert got == [10000.0, 809.98, 4.14, 5.0, 80.42, None, None, None, None, 5.0, 1000.0, 0.2, 31.26]
 
 
 def test_truncated_amount(spark, ansi):
