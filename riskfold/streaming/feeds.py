@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riskfold.sources import file_parts
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -44,16 +46,14 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, files_p
     return reader.option("pathGlobFilter", name).parquet(folder or ".")
 
 
-def text_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream whole text files of a folder (recursively): one row (path, value) per file."""
-    return (
+def text_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream the lines of the text files in a folder (recursively): (path, part, line), read in byte ranges."""
+    return file_parts.line_columns(
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-        .selectExpr("_metadata.file_path AS path", "value")
-    )
+        .load(folder))
 
 
 def write_batch(df: DataFrame, changelog: str, batch_id: int, partition_by: list[str] | None = None) -> str:

@@ -1,8 +1,7 @@
 """Streaming ingestion of CSV files dropped into a landing folder.
 
-Each arriving file is read whole (one row per file, so its header is known)
-and split into numbered lines, then parsed like a batch landing: well-formed
-lines go to a bronze table per file stem, malformed ones to the quarantine.
+Arriving files of any size are read in byte ranges. Their lines are numbered
+from line counts per range, then parsed like a batch landing: well-formed lines go to a bronze table per file stem, malformed ones to the quarantine.
 Every write goes to a folder named by the micro-batch id, and the file
 stream's checkpoint records which files each batch read, so each file is
 ingested exactly once across stops and restarts.
@@ -16,19 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators import landing
+from riskfold.sources import file_parts
 from riskfold.streaming import feeds
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) rows from whole-file rows (path, value)."""
-    return files.select(
-        F.col("path").alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
 def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    lines = file_lines(batch)
+    lines = file_parts.numbered_lines(batch)
     parsed = landing.data_lines(lines)
     feeds.write_batch(landing.quarantined(parsed), os.path.join(root, "quarantine"), batch_id)
     for stem_name, names in sorted(landing.header_columns(lines).items()):
@@ -38,7 +30,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 def run_landing_stream(spark: SparkSession, folder: str, root: str, files_per_batch: int = 100) -> DataFrame:
     """Ingest every file available in ``folder``, then stop; rows per stem over all batches."""
-    files = feeds.text_file_stream(spark, folder, files_per_batch)
+    files = feeds.text_line_stream(spark, folder, files_per_batch)
     writer = files.writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, root))
     feeds.run_available(writer, os.path.join(root, "_checkpoints", "landing"))
     return landed_counts(spark, root)
