@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold import schemas
+from riskfold.functions import calendar
 from riskfold.jobs import ledger as ledger_jobs
-from riskfold.operators import asof, bins, cleaning, encoding, monitoring
+from riskfold.operators import bins, cleaning, encoding, monitoring
 from riskfold.operators import features as feature_ops
 from riskfold.plans import features as feature_plan
+from riskfold.plans import training_set
 from riskfold.sources import stores, tables, workspace
 
 
@@ -181,11 +183,13 @@ def label_feature_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dated_category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return encoding.category_values(
-        _clean_fin(spark, tables_dir), schemas.FINANCIAL_CATEGORY_COLUMNS, ["snapshot_date"]
-    ).unionByName(
-        encoding.category_values(_clean_attr(spark, tables_dir), schemas.ATTRIBUTE_CATEGORY_COLUMNS, ["snapshot_date"])
-    )
+    return training_set.dated_categories(_clean_fin(spark, tables_dir), _clean_attr(spark, tables_dir))
+
+
+def category_vocabulary_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of the encoded category columns as they stood in each month, without knowledge of later rows."""
+    months = calendar.month_starts(ledger_jobs.START, ledger_jobs.END)
+    return encoding.vocabulary_by_month(_dated_category_values(spark, tables_dir), months)
 
 
 def population_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,29 +248,11 @@ def point_in_time_training_set(spark: SparkSession, tables_dir: str) -> DataFram
     """Label rows with each customer's features as they stood at the label's snapshot.
 
     For every label row: the newest cleaned financials, attributes and
-    clickstream rows dated at or before the label's snapshot_date (categories
-    encoded), with the date each came from. Unlike the feature store, no
-    feature can come from after the label, so models trained on it do not see
-    the future.
+    clickstream rows dated at or before the label's snapshot_date, with the
+    date each came from. Category codes are those of that month too. Unlike
+    the feature store, nothing can come from after the label, so models
+    trained on it do not see the future.
     """
-    labels = ledger_jobs.label_rows(spark, tables_dir)
-    fin, attr = _clean_fin(spark, tables_dir), _clean_attr(spark, tables_dir)
-    vocabulary = feature_ops.fit_feature_vocabulary(fin, attr)
-    sizes = encoding.vocabulary_sizes(vocabulary)
-    fin = encoding.encode(fin, vocabulary, schemas.FINANCIAL_CATEGORY_COLUMNS, sizes)
-    attr = encoding.encode(attr, vocabulary, schemas.ATTRIBUTE_CATEGORY_COLUMNS, sizes)
-    fin_cols = [f.name for f in schemas.ENCODED_FINANCIALS.fields if f.name not in ("Customer_ID", "snapshot_date")]
-    lookups = [
-        asof.as_of_lookup(labels, fin, "Customer_ID", "snapshot_date", "snapshot_date", fin_cols, "financials_date"),
-        asof.as_of_lookup(labels, attr, "Customer_ID", "snapshot_date", "snapshot_date", ["Age", "Occupation"], "attributes_date"),
-        asof.as_of_lookup(labels, _clicks(spark, tables_dir), "Customer_ID", "snapshot_date", "snapshot_date",
-                          schemas.FEATURE_COLUMNS, "clickstream_date"),
-    ]
-    out = labels
-    for lookup in lookups:
-        out = out.join(lookup, ["Customer_ID", "snapshot_date"], "left")
-    return out.select(
-        "loan_id", "Customer_ID", "label", "label_def", "snapshot_date",
-        "financials_date", *fin_cols, "attributes_date", "Age", "Occupation",
-        "clickstream_date", *schemas.FEATURE_COLUMNS,
-    )
+    return training_set.training_set(
+        spark, ledger_jobs.label_rows(spark, tables_dir), _clean_fin(spark, tables_dir), _clean_attr(spark, tables_dir),
+        _clicks(spark, tables_dir))

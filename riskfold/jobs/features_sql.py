@@ -269,6 +269,13 @@ LEFT JOIN q ON q.column_name = g.column_name AND q.value IS NOT DISTINCT FROM g.
 GROUP BY g.column_name, g.snapshot_date
 """
 
+CATEGORY_VOCABULARY_BY_MONTH_SQL = f"""{_CLEAN_CTE}, {_DATED_VALUES},
+months AS (SELECT CAST(m AS DATE) AS as_of FROM range(DATE '2023-01-01', DATE '2024-12-02', INTERVAL 1 MONTH) t(m))
+SELECT as_of, column_name, value,
+       CAST(row_number() OVER (PARTITION BY as_of, column_name ORDER BY count(*) DESC, value) - 1 AS INTEGER) AS code,
+       count(*) AS rows
+FROM months JOIN dated ON snapshot_date <= as_of WHERE value IS NOT NULL GROUP BY as_of, column_name, value"""
+
 STABLE_VOCABULARY_ENCODE_SQL = f"""{_CLEAN_CTE}, {_DATED_VALUES},
 old AS (SELECT column_name, value, count(*) AS rows FROM dated
         WHERE value IS NOT NULL AND snapshot_date < DATE '2024-01-01' GROUP BY ALL),

@@ -1,11 +1,11 @@
-"""As-of lookup: the newest fact at or before each probe time, per key.
-
-Probes are first reduced to distinct (key, time) pairs, and facts to one row
-per (key, time). A window per key then carries the newest fact forward over
-the time-ordered union of both. Each key's window holds at most one row per
-distinct time on either side, however many probe rows share it, so a hot key
-never lands whole in one task. The answer joins back to the probes on
-(key, time), a key that is unique on that side.
+"""As-of lookup: the newest fact of several sources at or before each probe time, per key.
+
+Probes are first reduced to distinct (key, time) pairs, and each source to one
+row per (key, time). One window per key then carries the newest fact of every
+source forward over the time-ordered union of all of them, so all sources share
+one shuffle and one sort. Each key's window holds at most one row per distinct
+time and source, however many probe rows share it, so a hot key never lands
+whole in one task.
 """
 
 from __future__ import annotations
@@ -19,28 +19,24 @@ from riskfold.operators.latest import latest_per_key
 
 
 def as_of_lookup(
-    probes: DataFrame, facts: DataFrame, key: str, probe_time: str, fact_time: str,
-    values: Sequence[str], date_name: str = "fact_date",
+    probes: DataFrame, sources: dict[str, tuple[DataFrame, Sequence[str]]], key: str, time: str,
 ) -> DataFrame:
-    """For each distinct (key, probe_time), the fact values of the newest fact_time <= it.
+    """For each distinct (key, time) of ``probes``, the values of each source's newest row at that time or before.
 
-    Returns (key, probe_time, date_name, values...); all NULL when no fact is
-    old enough. Facts with a NULL time never match.
+    ``sources`` maps the name of a result column, which gets that row's ``time``, to a table and its value columns.
+    Returns (key, time) and these columns for each source in turn, all NULL where no row is old enough. Of several
+    rows at one time the greatest values win. Rows without a time never match.
     """
-    points = probes.select(key, F.col(probe_time).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    dated = facts.where(F.col(fact_time).isNotNull())
-    per_time = latest_per_key(dated, [key, fact_time], list(values)).select(
-        key, F.col(fact_time).alias("_t"), F.struct(F.col(fact_time).alias("_date"), *values).alias("_v")
-    )
-    union = per_time.withColumn("_fact", F.lit(1)).unionByName(
-        points.withColumn("_v", F.lit(None).cast(per_time.schema["_v"].dataType)).withColumn("_fact", F.lit(0))
-    )
-    # At equal times the fact sorts first, so a fact dated on the probe day counts.
-    w = Window.partitionBy(key).orderBy(F.col("_t"), F.col("_fact").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    carried = union.select(key, "_t", "_fact", F.last("_v", ignorenulls=True).over(w).alias("_v")).where(F.col("_fact") == 0)
-    return carried.select(
-        key,
-        F.col("_t").alias(probe_time),
-        F.col("_v._date").alias(date_name),
-        *[F.col(f"_v.{v}").alias(v) for v in values],
-    )
+    dated = {
+        name: latest_per_key(facts.where(F.col(time).isNotNull()), [key, time], list(values)).select(
+            key, F.col(time).alias("_t"), F.struct(F.col(time).alias(name), *values).alias(name))
+        for name, (facts, values) in sources.items()
+    }
+    merged = probes.select(key, F.col(time).alias("_t"), F.lit(True).alias("_probe")).where("_t IS NOT NULL").distinct()
+    for facts in dated.values():
+        merged = merged.unionByName(facts, allowMissingColumns=True)
+    # The window takes in all rows of the probe's own time, so a fact dated on the probe day counts.
+    upto = Window.partitionBy(key).orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = merged.select(
+        key, F.col("_t").alias(time), "_probe", *[F.last(name, ignorenulls=True).over(upto).alias(name) for name in sources])
+    return carried.where("_probe").select(key, time, *[f"{name}.*" for name in sources])

@@ -7,6 +7,7 @@ by its code; NULL and values outside the vocabulary get the vocabulary size.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -41,6 +42,44 @@ def fit_vocabulary(values: DataFrame) -> DataFrame:
     )
 
 
+def vocabulary_by_month(values: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    """Vocabularies as they stood in each of ``months``, from (column_name, value, snapshot_date) rows.
+
+    Returns (as_of, column_name, value, code, rows), counting only rows dated at or before ``as_of``, so later rows
+    change no earlier code. Rows are counted per value and month once; only these counts are carried into later months.
+    """
+    months = sorted(months)
+    known_from = F.expr("filter(months, m -> m >= snapshot_date)")
+    counts = (
+        values.where(F.col("value").isNotNull() & (F.col("snapshot_date") <= F.lit(months[-1])))
+        .withColumn("months", F.array(*map(F.lit, months)))
+        .groupBy("column_name", "value", F.element_at(known_from, 1).alias("known_from"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("months", F.array(*map(F.lit, months)))
+        .select("column_name", "value", "rows", F.explode(F.expr("filter(months, m -> m >= known_from)")).alias("as_of"))
+        .groupBy("as_of", "column_name", "value")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    order = Window.partitionBy("as_of", "column_name").orderBy(F.col("rows").desc(), F.col("value").asc())
+    return counts.select("as_of", "column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("code"), "rows")
+
+
+def encode_as_of(df: DataFrame, vocabularies: DataFrame, columns: Sequence[str], date: str) -> DataFrame:
+    """Replace each column in place by its code in the vocabulary of the row's own month ``date``.
+
+    NULL and values unknown by then get that vocabulary's size, as in ``encode``.
+    """
+    sizes = vocabularies.groupBy("as_of", "column_name").agg(F.count(F.lit(1)).cast("int").alias("_size"))
+    out = df
+    for c in columns:
+        codes = vocabularies.where(F.col("column_name") == c).select(
+            F.col("as_of").alias(date), F.col("value").alias(c), F.col("code").alias("_code"))
+        size = sizes.where(F.col("column_name") == c).select(F.col("as_of").alias(date), "_size")
+        out = out.join(codes, [date, c], "left").join(size, date, "left").withColumn(
+            c, F.coalesce("_code", "_size", F.lit(0))).drop("_code", "_size")
+    return out.select(*df.columns)
+
+
 def vocabulary_sizes(vocabulary: DataFrame) -> dict[str, int]:
     """Number of values per column; a handful of rows, one per encoded column."""
     rows = vocabulary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()

@@ -213,23 +213,22 @@ def test_as_of_lookup_against_brute_force(spark):
 
     rng = random.Random(3)
     days = [D(2023, m, 1) for m in range(1, 13)]
-    facts = [(f"C{rng.randint(0, 5)}", rng.choice(days + [None]), rng.randint(0, 99)) for _ in range(60)]
+    sources = {name: [(f"C{rng.randint(0, 5)}", rng.choice(days + [None]), rng.randint(0, 99)) for _ in range(60)]
+               for name in ("one", "two")}
     # A hot key: many probe rows on few dates.
     probes = [("C0", rng.choice(days)) for _ in range(300)] + [(f"C{rng.randint(0, 7)}", rng.choice(days)) for _ in range(40)]
     got = as_of_lookup(
         spark.createDataFrame(probes, "k string, t date"),
-        spark.createDataFrame(facts, "k string, ft date, v int"),
-        "k", "t", "ft", ["v"], "found_date",
+        {name: (spark.createDataFrame(facts, f"k string, t date, v_{name} int"), [f"v_{name}"]) for name, facts in sources.items()},
+        "k", "t",
     ).collect()
-    expected = {}
+    expected = set()
     for k, t in set(probes):
-        older = [(ft, v) for fk, ft, v in facts if fk == k and ft is not None and ft <= t]
-        if older:
-            best_date = max(ft for ft, _ in older)
-            expected[(k, t)] = (best_date, max(v for ft, v in older if ft == best_date))
-        else:
-            expected[(k, t)] = (None, None)
-    assert {(r.k, r.t): (r.found_date, r.v) for r in got} == expected
+        row = (k, t)
+        for facts in sources.values():
+            row += max(((ft, v) for fk, ft, v in facts if fk == k and ft is not None and ft <= t), default=(None, None))
+        expected.add(row)
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
 def test_require_not_null_and_range(spark):
