@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.storage import Batches, map_batches
+from riskfold.llm.storage import Batches, map_batches, saved
 from riskfold.llm.wordcodes import NOT_ALPHANUMERIC, mix, slices, text_words
 
 MATCH = "doc_id long, item_id long, n_edits int, n_words int, first_word int"
@@ -220,3 +220,14 @@ def find_items(documents: DataFrame, benchmark: DataFrame, max_edits: float = 0.
         return map_batches(texts, of_batches, MATCH)
 
     return reduce(DataFrame.union, map(search, _blocks(benchmark)), session.createDataFrame([], MATCH))
+
+
+def without_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``documents`` without those that hold an item; all columns stay as they are.
+
+    Rows are told apart by id and text. So a leak without an id goes, and a clean text stays that shares its id with one.
+    """
+    key = F.xxhash64("doc_id", "text")
+    leaks = find_items(documents.select(key.alias("doc_id"), "text"), benchmark)
+    leaks = saved(leaks.select(F.col("doc_id").alias("leak")).distinct(), "leaks")
+    return documents.join(leaks, key == leaks["leak"], "left_anti")

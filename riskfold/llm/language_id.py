@@ -26,7 +26,11 @@ from riskfold.llm.storage import Batches, map_batches
 from riskfold.llm.text_features import SubwordModel, features, softmax, train
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+MAYBE_LETTER = re.compile(r"[^\W\d_]")  # also finds numerals such as ½
+
+
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in MAYBE_LETTER.finditer(text))
 
 
 @dataclass
@@ -41,7 +45,7 @@ class LanguageModel:
         if self.model is None:
             return [(UNDETERMINED, 0.0, False)] * len(texts)
         chances = softmax(self.model.scores([(t or b"").lower() for t in texts]) / self.temperature)
-        return [(self.languages[k], float(c), bool(c >= self.least_score)) if t and LETTER.search(t.decode())
+        return [(self.languages[k], float(c), bool(c >= self.least_score)) if t and has_letter(t.decode())
                 else (UNDETERMINED, 0.0, False) for t, k, c in zip(texts, chances.argmax(1), chances.max(1))]
 
 

@@ -4,7 +4,8 @@ Two common kinds of tokenizer allow a shorter way to the same ids:
 
 * Byte-level BPE whose merges are ranked by id runs in ``tiktoken`` with the same vocabulary.
 * BPE over words, white space dropped, gives a text the ids of its words in order. Each Python worker keeps
-  the ids of words it has met, up to a fixed number, and works out only new ones.
+  the ids of words it has met, up to a fixed number, and works out only new ones. ``tiktoken`` runs the merges
+  of these too: a zero byte stands for the end of a word.
 
 Every other tokenizer gets each text whole.
 """
@@ -15,7 +16,9 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import tiktoken
@@ -24,8 +27,10 @@ import tokenizers
 CACHED_WORDS = 700_000
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-PLAIN_WORD = re.compile(rb"[!-;=-~]+")  # visible ASCII without "<", which starts special tokens
+# Lower-case words of visible ASCII and accented Latin-1 letters; these are their own normal form.
+PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+PLAIN_WORD = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]+")  # without "<", which starts special tokens
+WORD_END = "</w>"
 
 
 def _ids(values) -> bytes:
@@ -42,14 +47,19 @@ class WholeText:
         return _ids(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
 
+def _byte_of() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 class ByteLevel:
     """Byte-level BPE run by ``tiktoken``, which gives up on very long white space; ``whole`` takes such texts."""
 
     def __init__(self, vocabulary: dict[str, int], special: dict[str, int], whole: WholeText):
         self.whole = whole
-        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in visible]
-        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        byte_of = _byte_of()
         ranks = {bytes(byte_of[c] for c in word): i for word, i in vocabulary.items() if word not in special}
         self.encoding = tiktoken.Encoding(
             "vocabulary", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
@@ -62,38 +72,42 @@ class ByteLevel:
 
 
 class WordLevel(dict):
-    """Ids by word, worked out when first met; emptied when full, to bound memory."""
+    """Ids by word, worked out when first met. When full, the oldest half is forgotten, to bound memory."""
 
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
+    def __init__(self, tokenizer: tokenizers.Tokenizer, vocabulary: dict[str, int], special: set[str]):
         super().__init__()
-        self.tokenizer, self.pieces = tokenizer, {}
+        self.tokenizer, byte_of, ranks = tokenizer, _byte_of(), {b"\0": len(vocabulary)}
+        for token, i in vocabulary.items():
+            stem = token.removesuffix(WORD_END)
+            symbols = bytes(byte_of[c] for c in stem) if token not in special else b"\0"
+            if 0 not in symbols:  # plain words hold no zero byte
+                ranks[symbols + b"\0" * (stem != token)] = i
+        for byte in range(1, 256):
+            ranks.setdefault(bytes([byte]), len(vocabulary) + byte)
+        self.merged = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
-            self.clear()
-            self.pieces.clear()
-        if PLAIN_WORD.fullmatch(word):
-            ids = b"".join(map(self.piece, ASCII_PIECES.findall(word.decode().lower())))
+            for old in list(islice(self, CACHED_WORDS // 2)):
+                del self[old]
+        text = word.decode()
+        if PLAIN_WORD.fullmatch(text):
+            ids = self.merged.encode_ordinary("\0".join(PLAIN_PIECES.findall(text.lower())) + "\0")
         else:
-            ids = _ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-        self[word] = ids
-        return ids
-
-    def piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = self.pieces[piece] = _ids([t.id for t in self.tokenizer.model.tokenize(piece)])
-        return ids
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        found = self[word] = array("I", ids).tobytes()
+        return found
 
     def ids(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
 
-def _ranked_by_id(model: dict) -> bool:
-    """Whether each merge makes the next id after the 256 bytes, as ``tiktoken`` takes for granted."""
+def _ranked_by_id(model: dict, word_end: str = "") -> bool:
+    """Whether each merge makes the next id after those of single bytes, as ``tiktoken`` takes for granted."""
     merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-    return model["type"] == "BPE" and not model.get("end_of_word_suffix") and all(
-        model["vocab"].get(a + b) == 256 + i for i, (a, b) in enumerate(merges))
+    bytes_ = 512 if word_end else 256  # with a word end, each byte also has an id as the last one of a word
+    return model["type"] == "BPE" and (model.get("end_of_word_suffix") or "") == word_end and all(
+        model["vocab"].get(a + b) == bytes_ + i for i, (a, b) in enumerate(merges))
 
 
 @lru_cache(maxsize=2)
@@ -114,8 +128,8 @@ def load_tokenizer(path: str) -> WholeText | ByteLevel | WordLevel:
     steps = before.get("pretokenizers") or [{}]
     normal = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
     if normal == ["NFC", "Replace", "Lowercase"] and steps[0].get("pattern") == {"Regex": WORD_PATTERN} \
-            and steps[0]["behavior"] == "Removed" and steps[0]["invert"]:
-        return WordLevel(tokenizer)
+            and steps[0]["behavior"] == "Removed" and steps[0]["invert"] and _ranked_by_id(spec["model"], WORD_END):
+        return WordLevel(tokenizer, spec["model"]["vocab"], {t["content"] for t in added})
     return WholeText(tokenizer)
 
 

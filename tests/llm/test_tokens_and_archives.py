@@ -29,7 +29,7 @@ def ids(name, text):
 @pytest.mark.parametrize("name", FILES)
 def test_ids_equal_the_librarys(name):
     rng, reference, own = random.Random(1), Tokenizer.from_file(path(name)), load_tokenizer(path(name))
-    parts = ["a", "It's", " ", "\n", "\t", "12", "é", "é", ",", "<|endoftext|>", "'LL", "\x1c", "　", "\0", "<", "日本"]
+    parts = ["a", "It's", " ", "\n", "\t", "12", "é", "é", ",", "<|endoftext|>", "'LL", "\x1c", "　", "\0", "<", "日本", "ÜBER", "naïve", "ß", "ª", "÷"]
     for text in ["", *("".join(rng.choices(parts, k=12)) for _ in range(3000))]:
         assert np.frombuffer(own.ids(text.encode()), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
 
