@@ -14,7 +14,8 @@ more. Only classes that share a table key are compared, and not all pairs of the
 1. In every table each class is compared with one pivot, the least class of its key.
 2. Links form components. A key whose classes all lie in one component is done.
 3. In the other keys, sixteen times as many classes become pivots, and are compared
-   with classes of other components. This goes on until no such key is left.
+   with classes of other components, each pair under one key only. This goes on
+   until no such key is left.
 
 So two classes that share a key are either compared or already joined through
 others. A group of many near copies costs little more than one comparison for
@@ -180,16 +181,20 @@ def _components(signatures: DataFrame, documents: DataFrame, width: int, percent
         if placed.isEmpty():
             return groups
         open_texts = texts.join(placed.select("node").distinct(), "node", "left_semi")
-        placed = placed.join(_own_shingles(open_texts, width), "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+        placed = placed.drop("bands").join(signatures.select("node", "bands"), "node").join(
+            _own_shingles(open_texts, width), "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
         placed = saved(placed.where(f"100 * (size - own) >= {percent} * size"), "minhash-open-keys")
         # Nodes are hashes, so those below a share of all values are a fair draw of ``reach`` classes from each key.
         reach *= MORE_PIVOTS
         pivots = placed.where((F.col("node") / 2.0**64 + 0.5) * F.col("n") < reach)
         a, b = pivots.alias("a"), placed.alias("b")
         most = "least(a.size - a.own, b.size - b.own)"  # of shingles in common
+        first = ", ".join(f"get(array_intersect(slice(a.bands, {i}, {BANDS}), slice(b.bands, {i}, {BANDS})), 0)"
+                          for i in (1, BANDS + 1))
         pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
                        & _may_link("a", "b", percent)
-                       & F.expr(f"100 * {most} >= {percent} * (a.size + b.size - {most})")).select(
+                       & F.expr(f"100 * {most} >= {percent} * (a.size + b.size - {most})")
+                       & F.expr(f"a.key = xxhash64({first})")).select(  # of all keys that both share, only the first counts
             F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
         links = saved(links.union(_confirmed(pairs, texts, width, percent)), "minhash-links")
 
