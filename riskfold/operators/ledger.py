@@ -30,6 +30,18 @@ def month_slices(ledger: DataFrame, start: str | dt.date, end: str | dt.date) ->
     return ledger.where(calendar.in_requested_months("snapshot_date", start, end))
 
 
+def month_checksums(ledger: DataFrame) -> DataFrame:
+    """One row per ``snapshot_date``: its number of rows, and a checksum of all their values.
+
+    The checksum adds up two hashes of each row, so the order of rows plays no part and repeats count.
+    Hash functions pass over NULL, so each value is hashed together with whether it is NULL.
+    """
+    values = [v for c in LEDGER_COLUMNS for v in (F.col(c).isNull(), F.col(c))]
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(28,0)")).cast("string")
+    return ledger.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.concat_ws(":", total(1), total(2)).alias("checksum"))
+
+
 def unlanded_rows(ledger: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Ledger rows the monthly landing never takes: the complement of ``month_slices``."""
     taken = calendar.in_requested_months("snapshot_date", start, end)

@@ -5,7 +5,8 @@ month): the ledger is scanned once, rows are routed to month partitions, and
 the listed months are replaced atomically per job. A manifest records for each
 layer and month when a write began, when it committed, which write of the layer
 before it was read, and the label definition. A restarted backfill re-runs every
-month whose newest write did not commit, or whose source has changed since.
+month whose newest write did not commit, or whose source has changed since. For
+the first layer, checksums tell which months of the ledger have changed.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ MANIFEST = T.StructType([
     T.StructField("label_def", T.StringType()),
     T.StructField("recorded_ns", T.LongType()),
 ])
+CHECKSUMS = T.StructType([
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("checksum", T.StringType()),
+])
 SOURCES = {"silver": "bronze", "gold": "silver"}
 
 
@@ -63,6 +69,10 @@ class LabelBranch:
     def manifest(self) -> str:
         return os.path.join(self.root, "_manifest", "label_branch")
 
+    @property
+    def checksums(self) -> str:
+        return os.path.join(self.root, "_manifest", "landed_checksums")
+
     def layer(self, name: str) -> str:
         return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}[name]
 
@@ -112,6 +122,37 @@ def finished_months(
     return done
 
 
+def _landed_checksums(spark: SparkSession, branch: LabelBranch, months: list[dt.date]) -> dict[dt.date, str]:
+    """Checksums of the landed rows of these months; each landed slice is read for it only once."""
+    runs = {m: entry["run_id"] for m, entry in _newest_writes(spark, branch, "bronze").items() if m in months}
+    try:
+        entries = spark.read.schema(CHECKSUMS).parquet(branch.checksums).where(F.col("run_id").isin([*runs.values()]))
+        known = {r["snapshot_date"]: r["checksum"] for r in entries.collect() if runs.get(r["snapshot_date"]) == r["run_id"]}
+    except AnalysisException:  # none saved yet
+        known = {}
+    unread = [m for m in runs if m not in known]
+    if unread:
+        landed = read_bronze(spark, branch).where(F.col("snapshot_date").isin(unread))
+        sums = {r["snapshot_date"]: r["checksum"] for r in ledger_ops.month_checksums(landed).collect()}
+        fresh = [(m, runs[m], sums.get(m, "")) for m in unread]
+        spark.createDataFrame(fresh, CHECKSUMS).coalesce(1).write.mode("append").parquet(branch.checksums)
+        known |= {m: checksum for m, _, checksum in fresh}
+    return known
+
+
+def changed_months(ledger: DataFrame, branch: LabelBranch, months: list[dt.date]) -> set[dt.date]:
+    """Landed months whose rows in ``ledger`` are no longer those that were landed.
+
+    One aggregate over the ledger; one row per month reaches the driver.
+    """
+    if not months:
+        return set()
+    landed = _landed_checksums(ledger.sparkSession, branch, months)
+    rows = ledger.where(F.col("snapshot_date").isin(months))
+    now = {r["snapshot_date"]: r["checksum"] for r in ledger_ops.month_checksums(rows).collect()}
+    return {m for m, checksum in landed.items() if now.get(m, "") != checksum}
+
+
 def land_ledger(ledger: DataFrame, branch: LabelBranch, months: list[dt.date]) -> dict[dt.date, int]:
     """Bronze: ledger rows of each month start, unchanged, one partition per month."""
     if not months:
@@ -168,8 +209,9 @@ def run_label_backfill(
     """Run bronze, silver and gold for every month from ``start``'s month to ``end``.
 
     With ``only_unfinished`` each layer runs only the months that
-    ``finished_months`` does not list, which resumes a backfill that stopped
-    part way.
+    ``finished_months`` does not list and those whose ledger rows have changed
+    since. This resumes a backfill that stopped part way, and brings a complete
+    one up to date after late and corrected rows. Other months are not rewritten.
     """
     spark = ledger.sparkSession
     months = calendar.month_starts(start, end)
@@ -179,6 +221,8 @@ def run_label_backfill(
             return months
         done = finished_months(
             spark, branch, layer, delinquency.label_definition(dpd, mob) if layer == "gold" else None)
+        if layer == "bronze":
+            done -= changed_months(ledger, branch, [m for m in months if m in done])
         return [m for m in months if m not in done]
 
     return {
@@ -188,6 +232,27 @@ def run_label_backfill(
     }
 
 
+def refresh_label_branch(
+    ledger: DataFrame, branch: LabelBranch, start: str | dt.date, end: str | dt.date, dpd: int = 30, mob: int = 6
+) -> DataFrame:
+    """Rebuild the months whose ledger rows have changed since they were landed, and report every month.
+
+    ``changed`` tells whether the month was landed again, ``rows_before`` and ``rows_after`` count its landed rows,
+    ``labels`` and ``defaults`` its rows in the label store afterwards.
+    """
+    spark = ledger.sparkSession
+    months = calendar.month_starts(start, end)
+    before = _newest_writes(spark, branch, "bronze")
+    landed = run_label_backfill(ledger, branch, start, end, dpd, mob, only_unfinished=True)["bronze"]
+    held = {m: (before[m]["rows"] or 0) if m in before else 0 for m in months}
+    runs = spark.createDataFrame(
+        [(m, m in landed, held[m], landed.get(m, held[m])) for m in months],
+        "snapshot_date date, changed boolean, rows_before long, rows_after long")
+    stored = read_labels(spark, branch).where(F.col("snapshot_date").isin(months)).groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("labels"), F.count_if(F.col("label") == 1).alias("defaults"))
+    return runs.join(F.broadcast(stored), "snapshot_date", "left").na.fill(0, ["labels", "defaults"])
+
+
 def layer_row_counts(spark: SparkSession, branch: LabelBranch, start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Rows per layer and requested month as stored, months with no rows included as 0.
 
