@@ -1,9 +1,9 @@
 """Streaming maintenance of each customer's latest clickstream row.
 
 The latest-clickstream table is partitioned into hash buckets of the
-customer key. Each micro-batch appends its customers' newest rows to a
-bucketed changelog and rebuilds only the buckets it touched, so an older row
-arriving later never replaces a newer one.
+customer key. Each micro-batch is merged with the stored rows of the buckets it
+touches, and only these buckets are rebuilt, so an older row arriving later
+never replaces a newer one.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ class LatestClickstreamStores:
     root: str
 
     @property
-    def changelog(self) -> str:
-        return os.path.join(self.root, "changelog", "clickstream_latest")
+    def versions(self) -> str:
+        return os.path.join(self.root, "versions", "clickstream_latest")
 
     @property
     def table(self) -> str:
@@ -45,23 +45,13 @@ class LatestClickstreamStores:
 
 
 _BUCKETED = T.StructType(schemas.CLICKSTREAM.fields + [T.StructField("bucket", T.IntegerType())])
-_CHANGELOG = T.StructType(_BUCKETED.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def upsert_clickstream_batch(batch: DataFrame, batch_id: int, out: LatestClickstreamStores) -> None:
-    spark = batch.sparkSession
-    newest = feature_ops.latest_clickstream(batch).withColumn("bucket", bucket()).hint("rebalance", "bucket")
-    path = feeds.write_batch(newest, out.changelog, batch_id, ["bucket"])
-    touched = sorted(r[0] for r in spark.read.schema(_BUCKETED).parquet(path).select("bucket").distinct().collect())
-    if not touched:
-        return
-    changes = (
-        spark.read.schema(_CHANGELOG).parquet(out.changelog)
-        .where(F.col("bucket").isin(touched))
-        .select(*[f.name for f in schemas.CLICKSTREAM.fields])
-    )
-    latest = feature_ops.latest_clickstream(changes).withColumn("bucket", bucket()).hint("rebalance", "bucket")
-    stores.replace_partitions(latest, out.table, "bucket", touched)
+    latest, touched = feeds.merge_batch(
+        batch.withColumn("bucket", bucket()), batch_id, out.versions, ["bucket"],
+        lambda df: feature_ops.latest_clickstream(df).withColumn("bucket", bucket()))
+    stores.replace_partitions(latest.hint("rebalance", "bucket"), out.table, "bucket", [b for b, in touched])
 
 
 def run_latest_clickstream(spark: SparkSession, source: str, out: LatestClickstreamStores,

@@ -1,13 +1,14 @@
-"""Streaming sources and the changelog upsert used by every streaming job.
+"""Streaming sources, and the upsert of micro-batches used by every streaming job.
 
-Upserts are exactly-once without a transactional table format:
+Upserts are exactly-once without a transactional table format. The newest row of
+every key is kept in a table of versions, which holds each partition twice, in
+slots 0 and 1:
 
-* each micro-batch appends its rows to a changelog folder named by its batch
-  id (``batch_id=N``), written with overwrite, so a replayed batch rewrites
-  the same folder instead of adding a copy;
-* the served table is then rebuilt only for the partitions the batch
-  touched, from the whole changelog of those partitions, so it can always be
-  rebuilt and a failure between the two steps is repaired by the replay.
+* a micro-batch is merged with the newer slot of the partitions it touches and
+  written to their other slot, so a batch reads those partitions and no history;
+* if the write stops part way, the slot it read is still whole. The replayed
+  batch passes over slots that it wrote itself and merges with the same one again;
+* the served table is then rebuilt for the touched partitions only.
 
 Progress (which input files were read by which batch) lives in the query's
 checkpoint folder, so a restarted query neither skips nor re-reads a file.
@@ -15,7 +16,12 @@ checkpoint folder, so a restarted query neither skips nor re-reads a file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold.sources import file_parts
@@ -56,14 +62,61 @@ def text_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
         .load(folder))
 
 
-def write_batch(df: DataFrame, changelog: str, batch_id: int, partition_by: list[str] | None = None) -> str:
-    """Write one micro-batch's rows to ``<changelog>/batch_id=<id>``, replacing a replay."""
-    path = f"{changelog.rstrip('/')}/batch_id={batch_id}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``<folder>/batch_id=<id>``, replacing a replay."""
+    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
+
+
+def partition_filter(columns: list[str], values: Iterable[tuple]) -> Column:
+    """Predicate on partition columns that selects the given combinations of their values."""
+    last: dict[tuple, list] = {}
+    for *outer, inner in values:
+        last.setdefault(tuple(outer), []).append(inner)
+    selected = F.lit(False)
+    for outer, inner in last.items():
+        same = [F.col(c) == F.lit(v) for c, v in zip(columns, outer)]
+        selected = selected | reduce(Column.__and__, same, F.col(columns[-1]).isin(inner))
+    return selected
+
+
+def merge_batch(
+    batch: DataFrame, batch_id: int, versions: str, partitions: list[str], newest: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, list[tuple]]:
+    """Merge a micro-batch into the table ``versions``; return the partitions it touched, merged, and their values.
+
+    ``newest`` keeps one row per key; the rows of a key share a partition. The number of partitions must be
+    bounded, as their values are listed on the driver.
+    """
+    spark = batch.sparkSession
+    schema = T.StructType([*batch.schema.fields, T.StructField("merged_batch", T.LongType()),
+                           T.StructField("slot", T.IntegerType())])
+    touched = sorted(tuple(r) for r in batch.select(*partitions).distinct().collect())
+    if not touched:
+        return batch, []
+    newer: dict[tuple, tuple[int, int]] = {}  # partition: (batch that wrote its newer slot, that slot)
+    try:
+        stored = spark.read.schema(schema).parquet(versions)
+    except AnalysisException:  # the first batch
+        stored = spark.createDataFrame([], schema)
+    else:
+        slots = stored.where(partition_filter(partitions, touched)).groupBy(*partitions, "slot").agg(F.max("merged_batch"))
+        for *key, slot, written in slots.collect():
+            if written < batch_id:
+                newer[tuple(key)] = max(newer.get(tuple(key), (-1, 0)), (written, slot))
+    held = stored.where(partition_filter(["slot", *partitions], [(slot, *key) for key, (_, slot) in newer.items()]))
+    target = {key: 1 - newer[key][1] if key in newer else 0 for key in touched}
+    to_second = partition_filter(partitions, [key for key, slot in target.items() if slot == 1])
+    merged = newest(batch.unionByName(held.select(*batch.columns)))
+    (
+        merged.withColumns({"merged_batch": F.lit(batch_id).cast("long"), "slot": to_second.cast("int")})
+        .hint("rebalance", *partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("slot", *partitions)
+        .parquet(versions)
+    )
+    written = partition_filter(["slot", *partitions], [(slot, *key) for key, slot in target.items()])
+    return spark.read.schema(schema).parquet(versions).where(written).select(*batch.columns), touched
 
 
 def run_available(query_builder, checkpoint: str):

@@ -1,10 +1,9 @@
 """Streaming maintenance of the silver ledger and the label store.
 
-The ledger feed is read as a file stream. Each micro-batch keeps the newest
-version of every loan snapshot it carries and appends those versions to a
-changelog partitioned by month and by a hash bucket of the loan key. The
-silver ledger, laid out the same way, is rebuilt from the changelog only for
-the (month, bucket) pairs the batch touched, so a handful of re-sent or late
+The ledger feed is read as a file stream. Each micro-batch is merged into a table
+of the newest version of every loan snapshot, partitioned by month and by a hash
+bucket of the loan key. The silver ledger, laid out the same way, is rebuilt only
+for the (month, bucket) pairs the batch touched, so a handful of re-sent or late
 rows rewrites a handful of buckets, not whole months. The label store is
 rebuilt for the touched months from silver, reading only rows at the label's
 month on book. Late rows and re-sent versions always land in their own
@@ -30,8 +29,6 @@ from riskfold.sources import stores
 from riskfold.streaming import feeds
 
 
-BUCKETED_LEDGER = T.StructType(schemas.LOAN_DAILY.fields + [T.StructField("bucket", T.IntegerType())])
-CHANGELOG_SCHEMA = T.StructType(BUCKETED_LEDGER.fields + [T.StructField("batch_id", T.LongType())])
 BUCKETED_SILVER = T.StructType(schemas.SILVER_LEDGER.fields + [T.StructField("bucket", T.IntegerType())])
 
 
@@ -40,23 +37,12 @@ def loan_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("loan_id")), F.lit(buckets)).cast("int")
 
 
-def _pairs_filter(pairs: list[tuple[dt.date, int]]) -> F.Column:
-    """Predicate on the partition columns selecting the given (month, bucket) pairs."""
-    by_month: dict[dt.date, list[int]] = {}
-    for month, b in pairs:
-        by_month.setdefault(month, []).append(b)
-    cond = F.lit(False)
-    for month, buckets in by_month.items():
-        cond = cond | ((F.col("snapshot_date") == F.lit(month)) & F.col("bucket").isin(buckets))
-    return cond
-
-
 @dataclass(frozen=True)
 class LedgerStreamStores:
     """Folders of a streamed label branch, and how finely silver is bucketed.
 
     ``buckets`` sets how many hash buckets of the loan key split each month of
-    the changelog and the silver ledger. More buckets mean smaller rewrites
+    the versions and the silver ledger. More buckets mean smaller rewrites
     for sparse late or re-sent rows, but more files per month. Size them so a
     bucket of a month holds at least a few hundred megabytes.
     """
@@ -65,8 +51,8 @@ class LedgerStreamStores:
     buckets: int = 4
 
     @property
-    def changelog(self) -> str:
-        return os.path.join(self.root, "changelog", "ledger_versions")
+    def versions(self) -> str:
+        return os.path.join(self.root, "versions", "loan_daily")
 
     @property
     def silver(self) -> str:
@@ -87,27 +73,14 @@ def upsert_ledger_batch(
 ) -> list[dt.date]:
     """Merge one micro-batch into the silver ledger and label store; returns months touched."""
     spark = batch.sparkSession
-    # Rebalance before each partitioned write: adaptive execution then writes a
-    # few well-sized files per (month, bucket) instead of one per task.
-    newest = (
-        ledger_ops.latest_versions(ledger_ops.month_slices(batch, start, end))
-        .withColumn("bucket", loan_bucket(out.buckets))
-        .hint("rebalance", "snapshot_date", "bucket")
-    )
-    path = feeds.write_batch(newest, out.changelog, batch_id, ["snapshot_date", "bucket"])
+    rows = ledger_ops.month_slices(batch, start, end).withColumn("bucket", loan_bucket(out.buckets))
     # At most months x buckets pairs: bounded by the requested range, not the data.
-    touched = sorted(
-        (r["snapshot_date"], r["bucket"])
-        for r in spark.read.schema(BUCKETED_LEDGER).parquet(path).select("snapshot_date", "bucket").distinct().collect()
-    )
+    versions, touched = feeds.merge_batch(
+        rows, batch_id, out.versions, ["snapshot_date", "bucket"],
+        lambda df: ledger_ops.latest_versions(df).withColumn("bucket", loan_bucket(out.buckets)))
     if not touched:
         return []
-    versions = (
-        spark.read.schema(CHANGELOG_SCHEMA).parquet(out.changelog)
-        .where(_pairs_filter(touched))
-        .select(*ledger_ops.LEDGER_COLUMNS)
-    )
-    silver = ledger_ops.with_delinquency(ledger_ops.typed_ledger(ledger_ops.latest_versions(versions)))
+    silver = ledger_ops.with_delinquency(ledger_ops.typed_ledger(versions))
     (
         silver.withColumn("bucket", loan_bucket(out.buckets))
         .hint("rebalance", "snapshot_date", "bucket")
