@@ -18,6 +18,8 @@ by how random they look, as generated keys do and words do not:
 
 Everything is built-in Spark functions over single rows: no Python on the
 executors and no shuffle. Texts without any match skip all but the searches.
+Long lists of matches are worked through in groups, as each step of an aggregate
+copies what it has gathered, and each substring reads its text from the start.
 
 Defined results: a null text has no secrets; rows are scanned one by one, so
 repeated rows repeat in the result and an empty table gives an empty result.
@@ -26,6 +28,7 @@ repeated rows repeat in the result and an empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +65,19 @@ CRITICAL = 2.94  # two-sided normal quantile of 1 % shared by the three tests
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
+def _in_groups(items: Column) -> Column:
+    """The array cut into about as many groups as each group has items."""
+    size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(items)))).cast("int")
+    groups = F.greatest(F.lit(1), F.ceil(F.size(items) / size)).cast("int")
+    return F.transform(F.sequence(F.lit(0), groups - 1), lambda i: F.slice(items, i * size + 1, size))
+
+
+def _carried(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What has come together before each value, from 0 on; one more entry than values."""
+    return F.aggregate(values, F.array(F.lit(0)), lambda before, v: F.concat(
+        before, F.array(combine(F.element_at(before, -1), v))))
+
+
 def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """Leftmost non-overlapping matches whose ``group`` has ``least`` characters or more.
 
@@ -73,16 +89,23 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.length(m)).alias("match"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda m: F.length(m)).alias("counted"),
     )
+    width = lambda part: part["gap"] + F.coalesce(part["match"], F.lit(0))
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
-        end = start + F.coalesce(part["match"], F.lit(0))
+        end = state["at"] + width(part)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
         found = F.when(part["counted"] >= least, F.array(span)).otherwise(F.array().cast(SPAN))
         return F.struct(end.alias("at"), F.concat(state["spans"], found).cast(SPAN).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.aggregate(parts, start, step, lambda state: state["spans"])
+    def located(groups: Column) -> Column:
+        widths = F.transform(groups, lambda g: F.aggregate(g, F.lit(0), lambda total, part: total + width(part)))
+        return let(_carried(widths, lambda at, w: at + w), lambda starts: F.flatten(F.transform(
+            groups, lambda g, i: F.aggregate(
+                g, F.struct(F.get(starts, i).alias("at"), F.array().cast(SPAN).alias("spans")), step,
+                lambda state: state["spans"]))))
+
+    return let(let(parts, _in_groups), located)
 
 
 def pattern_spans(text: Column, kind: str) -> Column:
@@ -150,8 +173,8 @@ def random_spans(text: Column) -> Column:
 
         return let(ranked, significant)
 
-    tested = let(found, lambda spans: F.transform(spans, lambda s: F.struct(
-        s.alias("span"), _battery(F.substring(text, s["start"] + 1, s["end"] - s["start"])).alias("test"))))
+    tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
+    tested = F.zip_with(found, tokens, lambda s, token: F.struct(s.alias("span"), _battery(token).alias("test")))
     return F.when(text.rlike(TOKEN), let(tested, discoveries)).otherwise(F.array().cast(SPAN))
 
 
@@ -161,9 +184,14 @@ def _found(text: Column) -> Column:
     Tokens that touch a pattern's match are not reported a second time.
     """
     known = F.concat(*[pattern_spans(text, kind) for kind in PATTERNS])
-    apart = lambda k: F.filter(random_spans(text), lambda r: ~F.exists(
-        k, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
-    return let(known, lambda k: F.sort_array(F.concat(k, apart(k))))
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    # Each group of neighbours with the stretch of text that it lies in.
+    reach = lambda k: F.transform(_in_groups(F.sort_array(k)), lambda g: F.struct(
+        F.array_min(F.transform(g, lambda s: s["start"])).alias("start"),
+        F.array_max(F.transform(g, lambda s: s["end"])).alias("end"), g.alias("spans")))
+    apart = lambda groups: F.filter(random_spans(text), lambda r: ~F.exists(
+        groups, lambda g: F.when(overlap(g, r), F.exists(g["spans"], lambda s: overlap(s, r))).otherwise(False)))
+    return let(known, lambda k: F.sort_array(F.concat(k, let(reach(k), apart))))
 
 
 def scan(documents: DataFrame) -> DataFrame:
@@ -184,14 +212,23 @@ def listed(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with each secret, overlapping ones together, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(state: Column, s: Column) -> Column:
-        begins = s["start"] >= state["at"]
-        before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(begins, F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"))
+    def part(group: Column, begin: Column, end: Column) -> Column:
+        """The text from ``begin`` to ``end``, where the secrets of one group lie."""
+        def replaced(piece: Column) -> Column:
+            def step(state: Column, s: Column) -> Column:
+                before = F.substring(piece, state["at"] - begin + 1, s["start"] - state["at"])
+                out = F.when(s["start"] >= state["at"], F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"])
+                return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
+
+            return F.aggregate(group, F.struct(begin.alias("at"), F.lit("").alias("out")), step, lambda state: state["out"])
+
+        return let(F.substring(text, begin + 1, end - begin), replaced)
+
+    def joined(groups: Column) -> Column:
+        ends = F.transform(groups, lambda g: F.array_max(F.transform(g, lambda s: s["end"])))
+        return let(_carried(ends, lambda at, end: F.greatest(at, end)), lambda reached: F.concat(
+            F.array_join(F.transform(groups, lambda g, i: part(g, F.get(reached, i), F.get(reached, i + 1))), ""),
+            F.substring(text, F.element_at(reached, -1) + 1, F.length(text))))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, step,
-        lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))))
+    return F.when(F.size(spans) == 0, text).otherwise(let(_in_groups(spans), joined))
