@@ -131,6 +131,11 @@ def borrower_history_at_start(spark: SparkSession, tables_dir: str) -> DataFrame
     return loan_book.borrower_history(spark.read.schema(schemas.SILVER_LEDGER).parquet(path), DPD, MOB)
 
 
+def delinquency_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long borrowers stay late: one row per loan and unbroken run of overdue months."""
+    return loan_book.delinquency_episodes(silver_ledger(spark, tables_dir), END)
+
+
 def default_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default rate of the label store per snapshot month."""
     return label_ops.default_rate_by_month(label_rows(spark, tables_dir))

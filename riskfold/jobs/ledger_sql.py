@@ -283,3 +283,17 @@ SELECT l.loan_id, l.Customer_ID, l.loan_start_date, l.snapshot_date,
 FROM silver_dpd l LEFT JOIN silver_dpd h ON h.Customer_ID = l.Customer_ID AND h.snapshot_date < l.loan_start_date
 WHERE l.mob = 6 GROUP BY ALL
 """
+
+DELINQUENCY_EPISODES_SQL = f"""{DEDUPLICATED_SILVER_CTE},
+late AS (SELECT * FROM silver_dpd WHERE overdue_amt > 0),
+firsts AS (SELECT loan_id, snapshot_date AS first_month FROM late l WHERE NOT EXISTS (
+    FROM late p WHERE p.loan_id = l.loan_id AND p.snapshot_date = l.snapshot_date - INTERVAL 1 MONTH)),
+runs AS (SELECT l.*, f.first_month FROM late l ASOF JOIN firsts f
+         ON l.loan_id = f.loan_id AND l.snapshot_date >= f.first_month),
+episodes AS (SELECT loan_id, first_month, max(snapshot_date) AS last_month, count(*) AS months,
+                    max(dpd) AS max_dpd, max(overdue_amt) AS max_overdue FROM runs GROUP BY 1, 2)
+SELECT e.*, CASE WHEN last_month = DATE '2024-12-01' THEN 'open' WHEN EXISTS (
+    FROM silver_dpd n WHERE n.loan_id = e.loan_id AND n.snapshot_date = e.last_month + INTERVAL 1 MONTH)
+    THEN 'cured' ELSE 'ended' END AS outcome
+FROM episodes e
+"""

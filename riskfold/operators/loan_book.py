@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions import calendar, delinquency
@@ -74,3 +74,22 @@ def borrower_history(silver: DataFrame, dpd: int = 30, mob: int = 6) -> DataFram
         "loan_id", "Customer_ID", "loan_start_date", "snapshot_date", "label", none("prior_loans", "bigint"),
         none("prior_late_months", "bigint"), F.col("prior_max_dpd").cast("int").alias("prior_max_dpd"),
         none("prior_balance", "decimal(28,2)"))
+
+
+def delinquency_episodes(silver: DataFrame, end: str) -> DataFrame:
+    """Each longest run of consecutive months in which a loan was overdue, and how it ended.
+
+    ``outcome`` is 'open' for a run that reaches the month ``end``, 'cured' if the loan was paid up a month
+    later, and 'ended' if it has no row then. ``silver`` has one row per loan and month.
+    """
+    by_month = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    followed = F.coalesce(F.lead("snapshot_date").over(by_month) == F.add_months("snapshot_date", 1), F.lit(False))
+    late = silver.select("loan_id", "snapshot_date", "dpd", "overdue_amt", followed.alias("followed")) \
+        .where(F.col("overdue_amt") > 0)
+    # Counted back from its place among the late months, every month of a run gives the same month.
+    run = F.add_months("snapshot_date", -F.row_number().over(by_month))
+    last, stays = F.max("snapshot_date"), F.max_by("followed", "snapshot_date")
+    outcome = F.when(last == F.lit(end).cast("date"), "open").when(stays, "cured").otherwise("ended")
+    return late.withColumn("run", run).groupBy("loan_id", "run").agg(
+        F.min("snapshot_date").alias("first_month"), last.alias("last_month"), F.count(F.lit(1)).alias("months"),
+        F.max("dpd").alias("max_dpd"), F.max("overdue_amt").alias("max_overdue"), outcome.alias("outcome")).drop("run")
