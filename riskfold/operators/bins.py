@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.operators.monitoring import SHARE_FLOOR
+from riskfold.operators.positions import running_totals
 
 
 def numeric_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -21,12 +22,12 @@ def decile_edges(values: DataFrame) -> DataFrame:
     """(column_name, edges): the distinct values at positions ceil(k * n / 10), k = 1 to 9.
 
     Every column of ``values`` has a row; without any known value its edges are
-    empty. Running totals pass over distinct values only.
+    empty. Running totals pass over distinct values only, and are spread over all tasks.
     """
     totals = values.groupBy("column_name").agg(F.count("value").alias("total"))
     counts = values.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    so_far = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    placed = counts.withColumn("last", F.sum("n").over(so_far)).join(F.broadcast(totals), "column_name")
+    placed = running_totals(counts, ["column_name"], [F.col("value").asc()], "n", "last").join(
+        F.broadcast(totals), "column_name")
     position = "exists(sequence(1, 9), k -> (k * total + 9) div 10 BETWEEN last - n + 1 AND last)"
     edges = placed.where(F.expr(position)).groupBy("column_name").agg(F.collect_list("value").alias("edges"))
     return totals.join(edges, "column_name", "left").select(

@@ -10,9 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskfold.operators.positions import running_totals
+
 
 def category_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Unpivot ``columns`` into (column_name, value) rows, NULL values kept."""
@@ -25,21 +27,25 @@ def category_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     ).select(*keep, "_cv.column_name", "_cv.value")
 
 
+def _numbered(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """(value, rows) counts with the place of each value in its group, from 0, as ``code``: most rows first."""
+    order = [F.col("rows").desc(), F.col("value").asc()]
+    placed = running_totals(counts.withColumn("_one", F.lit(1)), groups, order, "_one", "code")
+    return placed.withColumn("code", (F.col("code") - 1).cast("int")).drop("_one")
+
+
 def fit_vocabulary(values: DataFrame) -> DataFrame:
     """Vocabulary (column_name, value, code, rows) from (column_name, value) rows.
 
-    Counts are partial aggregates; the numbering window runs per column over
-    distinct values only.
+    Values are counted once. Their numbering is spread over all tasks, so a
+    column may have any number of distinct values.
     """
     counts = (
         values.where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    order = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counts.select(
-        "column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("code"), "rows"
-    )
+    return _numbered(counts, ["column_name"]).select("column_name", "value", "code", "rows")
 
 
 def vocabulary_by_month(values: DataFrame, months: Sequence[dt.date]) -> DataFrame:
@@ -60,8 +66,7 @@ def vocabulary_by_month(values: DataFrame, months: Sequence[dt.date]) -> DataFra
         .groupBy("as_of", "column_name", "value")
         .agg(F.sum("rows").alias("rows"))
     )
-    order = Window.partitionBy("as_of", "column_name").orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counts.select("as_of", "column_name", "value", (F.row_number().over(order) - 1).cast("int").alias("code"), "rows")
+    return _numbered(counts, ["as_of", "column_name"]).select("as_of", "column_name", "value", "code", "rows")
 
 
 def encode_as_of(df: DataFrame, vocabularies: DataFrame, columns: Sequence[str], date: str) -> DataFrame:
@@ -122,11 +127,6 @@ def extend_vocabulary(saved: DataFrame, values: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     sizes = saved.groupBy("column_name").agg(F.count(F.lit(1)).alias("size"))
-    order = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("value").asc())
-    added = new_counts.join(sizes, "column_name", "left").select(
-        "column_name",
-        "value",
-        (F.coalesce(F.col("size"), F.lit(0)) + F.row_number().over(order) - 1).cast("int").alias("code"),
-        "rows",
-    )
+    added = _numbered(new_counts, ["column_name"]).join(sizes, "column_name", "left").select(
+        "column_name", "value", (F.coalesce("size", F.lit(0)) + F.col("code")).cast("int").alias("code"), "rows")
     return saved.select("column_name", "value", "code", "rows").unionByName(added)
