@@ -15,7 +15,7 @@ from riskfold import schemas
 from riskfold.functions import calendar, delinquency
 from riskfold.operators import labels as label_ops
 from riskfold.operators import ledger as ledger_ops
-from riskfold.operators import loan_book, portfolio
+from riskfold.operators import customers, forecast, label_history as history, loan_book, portfolio
 from riskfold.plans import backfill, ledger_table
 from riskfold.sources import tables, workspace
 
@@ -136,6 +136,23 @@ def delinquency_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loan_book.delinquency_episodes(silver_ledger(spark, tables_dir), END)
 
 
+def delinquency_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the present loan book will spread over delinquency buckets in each month of the next year."""
+    return forecast.delinquency_forecast(silver_ledger(spark, tables_dir), END, calendar.month_starts("2025-01-01", "2025-12-01"))
+
+
+def label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period in which one default label of a loan was known, to reproduce earlier training runs."""
+    return history.label_history(_ledger(spark, tables_dir), START, END, DPD, MOB)
+
+
+def ledger_customer_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole ledger with missing and misspelt borrower keys repaired, so that loans find their borrower's records."""
+    return customers.repair_keys(_ledger(spark, tables_dir), [
+        tables.cust_attributes(spark, tables_dir), tables.cust_financials(spark, tables_dir),
+        tables.clickstream_features(spark, tables_dir)])
+
+
 def default_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default rate of the label store per snapshot month."""
     return label_ops.default_rate_by_month(label_rows(spark, tables_dir))

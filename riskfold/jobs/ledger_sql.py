@@ -297,3 +297,53 @@ SELECT e.*, CASE WHEN last_month = DATE '2024-12-01' THEN 'open' WHEN EXISTS (
     THEN 'cured' ELSE 'ended' END AS outcome
 FROM episodes e
 """
+
+# Label of the newest version at each arrival; of equal labels in a row only the first counts.
+LABEL_HISTORY_SQL = f"""WITH base AS ({LANDED_LEDGER_SQL}),
+{_LATEST_VERSION.replace("loan_id, snapshot_date ORDER", "loan_id, snapshot_date, ingested_at ORDER")},
+src AS (SELECT * FROM latest),
+{_SILVER_FROM_SRC.replace("SELECT loan_id,", "SELECT ingested_at, loan_id,")},
+known AS (SELECT loan_id, snapshot_date, ingested_at AS t, CASE WHEN mob = 6 THEN CAST(coalesce(dpd >= 30, false) AS INTEGER) END AS label
+          FROM silver_dpd),
+firsts AS (FROM known k WHERE label IS DISTINCT FROM (
+    SELECT arg_max(coalesce(p.label, -1), p.t) FROM known p
+    WHERE p.loan_id = k.loan_id AND p.snapshot_date = k.snapshot_date AND p.t < k.t))
+SELECT loan_id, snapshot_date, label, t AS known_from,
+       (SELECT min(n.t) FROM known n WHERE n.loan_id = f.loan_id AND n.snapshot_date = f.snapshot_date AND n.t > f.t
+        AND n.label IS DISTINCT FROM f.label) AS known_until
+FROM firsts f WHERE label IS NOT NULL
+"""
+
+_FORECAST_BUCKETS = "['current', '1-29', '30-59', '60-89', '90+', 'unknown', 'closed']"
+
+DELINQUENCY_FORECAST_SQL = f"""{DEDUPLICATED_SILVER_CTE.replace("WITH base", "WITH RECURSIVE base", 1)},
+b AS (SELECT loan_id, snapshot_date AS m, {_BUCKET.format(d="dpd")} AS bucket FROM silver_dpd),
+buckets AS (SELECT unnest({_FORECAST_BUCKETS}) AS bucket),
+steps AS (SELECT x.bucket AS a, coalesce(y.bucket, 'closed') AS b, count(*) AS n
+          FROM b x LEFT JOIN b y ON y.loan_id = x.loan_id AND y.m = x.m + INTERVAL 1 MONTH
+          WHERE x.m < DATE '2024-12-01' GROUP BY 1, 2),
+p AS (SELECT a, b, n / sum(n) OVER (PARTITION BY a) AS p FROM steps
+      UNION ALL SELECT bucket, bucket, 1 FROM buckets WHERE bucket NOT IN (SELECT a FROM steps)),
+book AS (SELECT DATE '2024-12-01' AS m, bucket, CAST((SELECT count(*) FROM b WHERE m = DATE '2024-12-01' AND b.bucket = buckets.bucket)
+                AS DOUBLE) AS loans FROM buckets
+         UNION ALL
+         SELECT CAST(m + INTERVAL 1 MONTH AS DATE), buckets.bucket, sum(CASE WHEN p.b = buckets.bucket THEN loans * p ELSE 0 END)
+         FROM book JOIN p ON p.a = book.bucket, buckets WHERE m < DATE '2025-12-01' GROUP BY 1, 2)
+SELECT m AS snapshot_date, bucket, loans, loans / nullif(sum(loans) OVER (PARTITION BY m), 0) AS share
+FROM book WHERE m > DATE '2024-12-01'
+"""
+
+LEDGER_CUSTOMER_REPAIR_SQL = r"""
+WITH texts AS (SELECT Customer_ID AS t, 0 AS listed FROM loan_daily UNION ALL SELECT Customer_ID, 1 FROM cust_attributes
+               UNION ALL SELECT Customer_ID, 1 FROM cust_financials UNION ALL SELECT Customer_ID, 1 FROM clickstream_features),
+keys AS (SELECT t, nullif(translate(trim(t, e' \t\r\n'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS k,
+                sum(listed) AS listed, count(*) AS n FROM texts GROUP BY ALL),
+spelt AS (SELECT k, first(t ORDER BY listed DESC, CASE WHEN listed > 0 THEN 0 ELSE n END DESC, t) AS spelling
+          FROM keys WHERE k IS NOT NULL GROUP BY k),
+keyed AS (SELECT l.*, keys.k FROM loan_daily l LEFT JOIN keys ON keys.t = l.Customer_ID),
+owners AS (SELECT loan_id, min(k) AS owner FROM keyed GROUP BY 1 HAVING count(DISTINCT k) = 1)
+SELECT keyed.loan_id, spelling, loan_start_date, tenure, installment_num, loan_amt, due_amt, paid_amt, overdue_amt, balance,
+       snapshot_date, ingested_at, CASE WHEN keyed.k IS NULL AND spelling IS NULL THEN 'unresolved' WHEN keyed.k IS NULL THEN 'filled'
+                                        WHEN spelling <> Customer_ID THEN 'respelt' ELSE 'none' END AS repair
+FROM keyed LEFT JOIN owners ON owners.loan_id = keyed.loan_id LEFT JOIN spelt ON spelt.k = coalesce(keyed.k, owner)
+"""

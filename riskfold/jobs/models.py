@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold.functions import calendar
 from riskfold.jobs import features as feature_jobs
 from riskfold.jobs import ledger as ledger_jobs
 from riskfold.operators import models
+from riskfold.plans import scoring
 from riskfold.sources import workspace
 
 SPLIT_SEED = 17
@@ -70,3 +72,12 @@ def default_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = models.fit_default_model(data.where(F.col("snapshot_date") < cutoff))
     rows = models.auc_by_group(model, data.where(F.col("snapshot_date") >= cutoff), "snapshot_date")
     return spark.createDataFrame(rows, EVALUATION_SCHEMA)
+
+
+def monthly_loan_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default scores of the loans opened in each month of 2024, by models that knew only earlier months."""
+    tables = [job(spark, tables_dir) for job in (
+        feature_jobs.clean_financials, feature_jobs.clean_attributes, feature_jobs.clean_clickstream)]
+    return scoring.score_new_loans(
+        spark, ledger_jobs.silver_ledger(spark, tables_dir), tables, workspace.new_run_dir(spark, "monthly_scoring"),
+        calendar.month_starts("2024-01-01", "2024-12-01"))

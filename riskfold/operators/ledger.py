@@ -7,6 +7,7 @@ pass, no shuffle) or keyed by loan, whose keys are never hot.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,8 +65,8 @@ def latest_state(ledger: DataFrame) -> DataFrame:
     )
 
 
-def typed_ledger(ledger: DataFrame) -> DataFrame:
-    """Declared silver types: amounts as exact two-decimal money, ingested_at dropped."""
+def typed_ledger(ledger: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Declared silver types: amounts as exact two-decimal money, ingested_at dropped unless listed in ``keep``."""
     money = schemas.MONEY.simpleString()
     return ledger.select(
         F.col("loan_id").cast("string"),
@@ -75,10 +76,11 @@ def typed_ledger(ledger: DataFrame) -> DataFrame:
         F.col("installment_num").try_cast("int").alias("installment_num"),
         *[F.col(c).try_cast(money).alias(c) for c in schemas.LEDGER_AMOUNTS],
         F.col("snapshot_date").cast("date"),
+        *keep,
     )
 
 
-def with_delinquency(typed: DataFrame) -> DataFrame:
+def with_delinquency(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add mob, installments_missed, first_missed_date and dpd to a typed ledger.
 
     One projection, no shuffle. Installments missed is taken before the zero
@@ -96,11 +98,12 @@ def with_delinquency(typed: DataFrame) -> DataFrame:
         "snapshot_date",
         F.coalesce(delinquency.months_on_book("installment_num"), F.lit(0)).alias("mob"),
         missed.alias("installments_missed"),
+        *keep,
     )
     first_missed = delinquency.first_missed_date("snapshot_date", "installments_missed")
     return filled.withColumn("first_missed_date", first_missed).withColumn(
         "dpd", delinquency.days_past_due("snapshot_date", "first_missed_date", "overdue_amt")
-    ).select(*SILVER_COLUMNS)
+    ).select(*SILVER_COLUMNS, *keep)
 
 
 def silver_rows(ledger: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
