@@ -36,6 +36,7 @@ from riskfold.llm.storage import map_batches, saved
 
 GAP = 64 << 10
 READ = 8 << 20
+TASK = 32 << 20  # bytes of archive that one task reads
 INDEX = "page_id long, file string, offset long, length long, url string, digest string, record_type string"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
@@ -149,5 +150,8 @@ def read(index: DataFrame, folder: str) -> DataFrame:
                 rows = [row_of(zlib.decompress(data[a:a + r["length"]], 31)) for a, r in zip(at, group)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    chosen = index.select("file", "offset", "length").repartition("file", F.expr("offset div 67108864"))
+    # The index is tiny beside the records, so the number of tasks follows from the archives' bytes.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK))
+    chosen = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
     return map_batches(chosen.sortWithinPartitions("file", "offset"), fetched, RECORD)
