@@ -58,10 +58,13 @@ def archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
+def document_token_counts(spark: SparkSession, tables_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens.
+
+    Give ``cache`` a lasting folder, and later runs encode only texts that no run before has met.
+    """
     counted = token_counts.count_tokens(
-        read_corpus(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), new_run_dir(spark, "token-cache"))
+        read_corpus(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), cache or new_run_dir(spark, "token-cache"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

@@ -5,9 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskfold.llm import language_id, packing, quality_model, token_counts, warc
+from riskfold.llm import jobs, language_id, packing, quality_model, token_counts, warc
 from riskfold.llm.tokenizing import load_tokenizer
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -77,6 +78,24 @@ def test_archive_round_trip(spark, tmp_path):
     assert [r.page_id for r in warc.read(index.where("page_id = 5"), folder).collect()] == [5]
 
 
+def test_archives_are_read_by_many_tasks(spark, tmp_path):
+    pages = spark.range(400).select(
+        F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("page "), "id").alias("html"))
+    read = warc.read(warc.write(pages, str(tmp_path / "many")), str(tmp_path / "many"))
+    tasks = read.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 400 and len(tasks) > 2 and max(r["count"] for r in tasks) < 300
+
+
+def test_counts_are_kept_for_later_runs(spark, tmp_path):
+    spark.createDataFrame([(1, "one text"), (2, "another"), (3, None)], "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    cache = str(tmp_path / "cache")
+    first = jobs.document_token_counts(spark, str(tmp_path), cache).collect()
+    kept = spark.read.parquet(cache).count()
+    assert sorted(jobs.document_token_counts(spark, str(tmp_path), cache).collect()) == sorted(first)
+    assert spark.read.parquet(cache).count() == kept == 3
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(4)
     parts = {"xx": ["ing", "the", "and"], "yy": ["ción", "que", "los"]}
