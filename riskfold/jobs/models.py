@@ -19,7 +19,10 @@ SPLIT_SEED = 17
 
 def clickstream_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means behaviour segment per customer from the latest clickstream row."""
-    return models.segment_customers(feature_jobs.latest_clickstream(spark, tables_dir))
+    latest = feature_jobs.latest_clickstream(spark, tables_dir)
+    path = workspace.new_run_dir(spark, "latest_clickstream")  # every fitting step reads these rows again
+    latest.write.parquet(path)
+    return models.segment_customers(spark.read.schema(latest.schema).parquet(path))
 
 
 def _train(spark: SparkSession, tables_dir: str):

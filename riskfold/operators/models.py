@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold import schemas
+from riskfold.operators.hot_keys import heavy_keys, spread_join
 from riskfold.sources import workspace
 
 # Numeric feature-store columns used as model inputs (codes included).
@@ -67,9 +68,14 @@ def segment_customers(latest_click: DataFrame, k: int = 6, seed: int = 11) -> Da
 
 
 def training_set(labels: DataFrame, store: DataFrame) -> DataFrame:
-    """Label rows joined by exact Customer_ID to the feature store (inner join)."""
+    """Label rows joined by exact Customer_ID to the feature store (inner join).
+
+    One customer may hold a large part of the labels; such rows are spread over several tasks.
+    """
     feats = _as_double(store, MODEL_FEATURES, ["Customer_ID"])
-    return labels.select("Customer_ID", F.col("label").cast("double").alias("label")).join(feats, "Customer_ID")
+    rows = labels.select("Customer_ID", F.col("label").cast("double").alias("label"), "loan_id", "snapshot_date")
+    joined = spread_join(rows, feats, ["Customer_ID"], heavy_keys(labels, ["Customer_ID"]), "inner")
+    return joined.drop("loan_id", "snapshot_date")
 
 
 def fit_default_model(train: DataFrame, reg: float = 0.01) -> PipelineModel:
