@@ -10,6 +10,10 @@ slots 0 and 1:
   batch passes over slots that it wrote itself and merges with the same one again;
 * the served table is then rebuilt for the touched partitions only.
 
+A batch may rewrite every partition, so a run merges all files that have arrived
+in one batch. With a batch for each file, the work would grow with the number of
+files times the size of the table. ``files_per_batch`` bounds a batch where needed.
+
 Progress (which input files were read by which batch) lives in the query's
 checkpoint folder, so a restarted query neither skips nor re-reads a file.
 """
@@ -23,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from riskfold.sources import file_parts
 
@@ -39,27 +44,27 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def _limited(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table as they arrive, oldest first.
 
     ``path`` may be a folder of files or one file; a single file is watched
     through its folder with a name filter.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = _limited(spark.readStream.schema(schema), files_per_batch)
     if is_directory(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder or ".")
 
 
-def text_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def text_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the lines of the text files in a folder (recursively): (path, part, line), read in byte ranges."""
-    return file_parts.line_columns(
-        spark.readStream.format("text")
-        .option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder))
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    return file_parts.line_columns(_limited(reader, files_per_batch).load(folder))
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:

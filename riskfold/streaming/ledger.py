@@ -98,7 +98,7 @@ def upsert_ledger_batch(
 
 def run_ledger_stream(
     spark: SparkSession, source: str, out: LedgerStreamStores,
-    start: str | dt.date, end: str | dt.date, dpd: int = 30, mob: int = 6, files_per_batch: int = 1,
+    start: str | dt.date, end: str | dt.date, dpd: int = 30, mob: int = 6, files_per_batch: int | None = None,
 ) -> None:
     """Process every ledger file available at ``source``, then stop; resumable from the checkpoint."""
     stream = feeds.parquet_stream(spark, source, schemas.LOAN_DAILY, files_per_batch)

@@ -139,3 +139,23 @@ def test_resent_row_rewrites_one_bucket(spark, tmp_path):
     changed = {os.path.dirname(p) for p in set(before) ^ set(after)}
     assert len(changed) == 1 and "snapshot_date=2024-03-01" in changed.pop()
     assert all(after[p] == t for p, t in before.items() if p in after)
+
+
+def three_files(spark, schema, folder):
+    """A table of three customers' rows, each in a file of its own."""
+    values = {"snapshot_date": D(2023, 7, 1), "installment_num": 6, "ingested_at": dt.datetime(2023, 7, 2)}
+    for i in range(3):
+        row = {"loan_id": f"L{i}", "Customer_ID": f"C{i}", **values}
+        spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema).write.mode("append").parquet(folder)
+
+
+def batches(root, checkpoint):
+    return [p.name for p in (root / "_checkpoints" / checkpoint).glob("commits/[0-9]*")]
+
+
+def test_waiting_ledger_files_are_merged_at_once(spark, tmp_path):
+    three_files(spark, schemas.LOAN_DAILY, str(tmp_path / "src"))
+    out = ledger_stream.LedgerStreamStores(str(tmp_path))
+    ledger_stream.run_ledger_stream(spark, str(tmp_path / "src"), out, "2023-01-01", "2023-12-01")
+    assert ledger_stream.read_silver(spark, out).count() == 3
+    assert batches(tmp_path, "ledger") == ["0"]
