@@ -159,3 +159,4 @@ def test_waiting_ledger_files_are_merged_at_once(spark, tmp_path):
     ledger_stream.run_ledger_stream(spark, str(tmp_path / "src"), out, "2023-01-01", "2023-12-01")
     assert ledger_stream.read_silver(spark, out).count() == 3
     assert batches(tmp_path, "ledger") == ["0"]
+    assert sorted((r.loan_id, r.label) for r in ledger_stream.read_labels(spark, out).collect()) == [("L0", 0), ("L1", 0), ("L2", 0)]
