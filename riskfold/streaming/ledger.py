@@ -124,7 +124,7 @@ ARRIVALS = T.StructType([
 ])
 
 
-def run_arrival_counts(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_arrival_counts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Running on-time and late row counts per snapshot month over the ledger stream.
 
     A stateful streaming aggregation without a watermark, so late rows are

@@ -160,3 +160,10 @@ def test_waiting_ledger_files_are_merged_at_once(spark, tmp_path):
     assert ledger_stream.read_silver(spark, out).count() == 3
     assert batches(tmp_path, "ledger") == ["0"]
     assert sorted((r.loan_id, r.label) for r in ledger_stream.read_labels(spark, out).collect()) == [("L0", 0), ("L1", 0), ("L2", 0)]
+
+
+def test_waiting_files_are_counted_at_once(spark, tmp_path):
+    three_files(spark, schemas.LOAN_DAILY, str(tmp_path / "src"))
+    counts = ledger_stream.run_arrival_counts(spark, str(tmp_path / "src"), str(tmp_path))
+    assert [tuple(r) for r in counts.collect()] == [(D(2023, 7, 1), 3, 0)]
+    assert batches(tmp_path, "arrivals") == ["0"]
