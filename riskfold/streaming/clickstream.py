@@ -55,7 +55,7 @@ def upsert_clickstream_batch(batch: DataFrame, batch_id: int, out: LatestClickst
 
 
 def run_latest_clickstream(spark: SparkSession, source: str, out: LatestClickstreamStores,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Process every clickstream file available at ``source``, then stop; resumable."""
     stream = feeds.parquet_stream(spark, source, schemas.CLICKSTREAM, files_per_batch)
     writer = stream.writeStream.foreachBatch(

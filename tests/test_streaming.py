@@ -167,3 +167,11 @@ def test_waiting_files_are_counted_at_once(spark, tmp_path):
     counts = ledger_stream.run_arrival_counts(spark, str(tmp_path / "src"), str(tmp_path))
     assert [tuple(r) for r in counts.collect()] == [(D(2023, 7, 1), 3, 0)]
     assert batches(tmp_path, "arrivals") == ["0"]
+
+
+def test_waiting_clickstream_files_are_merged_at_once(spark, tmp_path):
+    three_files(spark, schemas.CLICKSTREAM, str(tmp_path / "src"))
+    latest = click_stream.run_latest_clickstream(
+        spark, str(tmp_path / "src"), click_stream.LatestClickstreamStores(str(tmp_path)))
+    assert sorted(r.Customer_ID for r in latest.collect()) == ["C0", "C1", "C2"]
+    assert batches(tmp_path, "clickstream") == ["0"]
