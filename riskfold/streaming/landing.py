@@ -28,7 +28,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         feeds.write_batch(rows, os.path.join(root, "bronze", stem_name), batch_id)
 
 
-def run_landing_stream(spark: SparkSession, folder: str, root: str, files_per_batch: int = 100) -> DataFrame:
+def run_landing_stream(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Ingest every file available in ``folder``, then stop; rows per stem over all batches."""
     files = feeds.text_line_stream(spark, folder, files_per_batch)
     writer = files.writeStream.foreachBatch(lambda batch, batch_id: ingest_batch(batch, batch_id, root))

@@ -175,3 +175,12 @@ def test_waiting_clickstream_files_are_merged_at_once(spark, tmp_path):
         spark, str(tmp_path / "src"), click_stream.LatestClickstreamStores(str(tmp_path)))
     assert sorted(r.Customer_ID for r in latest.collect()) == ["C0", "C1", "C2"]
     assert batches(tmp_path, "clickstream") == ["0"]
+
+
+def test_waiting_landing_files_are_ingested_at_once(spark, tmp_path):
+    for i in range(101):  # made-up landed files
+        (tmp_path / "landing" / str(i)).mkdir(parents=True)
+        (tmp_path / "landing" / str(i) / "notes.csv").write_text(f"Customer_ID,note\nC{i},hello\n")
+    counts = landing_stream.run_landing_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    assert [tuple(r) for r in counts.collect()] == [("notes", 101)]
+    assert batches(tmp_path / "out", "landing") == ["0"]
