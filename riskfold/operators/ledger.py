@@ -54,8 +54,11 @@ def latest_versions(ledger: DataFrame) -> DataFrame:
 
     Newest means greatest ``ingested_at``; ties go to the greatest overdue,
     paid, due, balance and Customer_ID, NULL below every value.
+
+    Loan ids begin alike and are slow to sort by, so rows are sorted by a hash of the key first.
     """
-    return latest_per_key(ledger, schemas.LEDGER_KEY, VERSION_ORDER).select(*LEDGER_COLUMNS)
+    hashed = ledger.select(*LEDGER_COLUMNS, F.xxhash64(*schemas.LEDGER_KEY).alias("key_hash"))
+    return latest_per_key(hashed, ["key_hash", *schemas.LEDGER_KEY], VERSION_ORDER).select(*LEDGER_COLUMNS)
 
 
 def latest_state(ledger: DataFrame) -> DataFrame:

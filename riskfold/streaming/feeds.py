@@ -95,31 +95,38 @@ def merge_batch(
     spark = batch.sparkSession
     schema = T.StructType([*batch.schema.fields, T.StructField("merged_batch", T.LongType()),
                            T.StructField("slot", T.IntegerType())])
-    touched = sorted(tuple(r) for r in batch.select(*partitions).distinct().collect())
+
+    def write(merged: DataFrame, to_second: Column) -> None:
+        (
+            merged.withColumns({"merged_batch": F.lit(batch_id).cast("long"), "slot": to_second.cast("int")})
+            .hint("rebalance", *partitions)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("slot", *partitions)
+            .parquet(versions)
+        )
+
+    def values(rows: DataFrame) -> list[tuple]:
+        return sorted(tuple(r) for r in rows.select(*partitions).distinct().collect())
+
+    try:
+        stored = spark.read.schema(schema).parquet(versions)
+    except AnalysisException:  # the first batch: the folders it makes tell what it touched
+        write(newest(batch), F.lit(False))
+        written = spark.read.schema(schema).parquet(versions)
+        return written.select(*batch.columns), values(written)
+    touched = values(batch)
     if not touched:
         return batch, []
     newer: dict[tuple, tuple[int, int]] = {}  # partition: (batch that wrote its newer slot, that slot)
-    try:
-        stored = spark.read.schema(schema).parquet(versions)
-    except AnalysisException:  # the first batch
-        stored = spark.createDataFrame([], schema)
-    else:
-        slots = stored.where(partition_filter(partitions, touched)).groupBy(*partitions, "slot").agg(F.max("merged_batch"))
-        for *key, slot, written in slots.collect():
-            if written < batch_id:
-                newer[tuple(key)] = max(newer.get(tuple(key), (-1, 0)), (written, slot))
+    slots = stored.where(partition_filter(partitions, touched)).groupBy(*partitions, "slot").agg(F.max("merged_batch"))
+    for *key, slot, written in slots.collect():
+        if written < batch_id:
+            newer[tuple(key)] = max(newer.get(tuple(key), (-1, 0)), (written, slot))
     held = stored.where(partition_filter(["slot", *partitions], [(slot, *key) for key, (_, slot) in newer.items()]))
     target = {key: 1 - newer[key][1] if key in newer else 0 for key in touched}
     to_second = partition_filter(partitions, [key for key, slot in target.items() if slot == 1])
-    merged = newest(batch.unionByName(held.select(*batch.columns)))
-    (
-        merged.withColumns({"merged_batch": F.lit(batch_id).cast("long"), "slot": to_second.cast("int")})
-        .hint("rebalance", *partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("slot", *partitions)
-        .parquet(versions)
-    )
+    write(newest(batch.unionByName(held.select(*batch.columns))), to_second)
     written = partition_filter(["slot", *partitions], [(slot, *key) for key, slot in target.items()])
     return spark.read.schema(schema).parquet(versions).where(written).select(*batch.columns), touched
 

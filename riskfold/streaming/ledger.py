@@ -80,11 +80,10 @@ def upsert_ledger_batch(
         lambda df: ledger_ops.latest_versions(df).withColumn("bucket", loan_bucket(out.buckets)))
     if not touched:
         return []
-    silver = ledger_ops.with_delinquency(ledger_ops.typed_ledger(versions))
+    # Versions are stored in a few files for each pair, so silver is written task by task, without a shuffle.
+    silver = ledger_ops.with_delinquency(ledger_ops.typed_ledger(versions, ["bucket"]), ["bucket"])
     (
-        silver.withColumn("bucket", loan_bucket(out.buckets))
-        .hint("rebalance", "snapshot_date", "bucket")
-        .write.mode("overwrite")
+        silver.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date", "bucket")
         .parquet(out.silver)

@@ -32,6 +32,21 @@ def test_many_batches_keep_two_copies_at_most(spark, tmp_path):
     assert merge(spark, root, 10, [("b", 0), ("e", 1)]) == [("a", 8), ("b", 1), ("c", 8), ("e", 1)]
 
 
+def test_first_batch_is_read_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def part(key):
+        read.add(1)
+        return ord(key) % 2
+
+    frame = spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], "key string, version long, value string")
+    merged, touched = feeds.merge_batch(frame.withColumn("part", part("key")), 0, str(tmp_path / "table"), ["part"], newest)
+    assert touched == [(0,), (1,)]
+    assert sorted(r.key for r in merged.collect()) == ["a", "b"]
+    assert read.value == 2
+
+
 @pytest.mark.parametrize("stopped", [False, True], ids=["written", "lost"])
 def test_replayed_batch_gives_the_same_rows(spark, tmp_path, stopped):
     root = str(tmp_path)
