@@ -124,10 +124,14 @@ def duplicate_report(ledger: DataFrame) -> DataFrame:
 
     ``copies`` counts rows; ``versions`` counts distinct rows ignoring
     ``ingested_at`` with NULL equal to NULL (struct equality).
+
+    Few rows repeat, so rows are brought together by key before they are counted. Counting
+    first within each input split would hold nearly all of its rows in memory.
     """
-    content = F.struct(*[c for c in LEDGER_COLUMNS if c not in ("ingested_at",)])
+    content = F.struct(*[c for c in LEDGER_COLUMNS if c not in (*schemas.LEDGER_KEY, "ingested_at")])
     return (
-        ledger.groupBy("loan_id", "snapshot_date")
+        ledger.repartition("loan_id", "snapshot_date")
+        .groupBy("loan_id", "snapshot_date")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct(content).alias("versions"),

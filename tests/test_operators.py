@@ -89,6 +89,12 @@ def test_ledger_versions_and_duplicates(spark):
     assert [(r.loan_id, r.copies, r.versions) for r in report] == [("L1", 3, 2)]
 
 
+def test_duplicate_report_counts_rows_only_after_the_shuffle(spark, capsys):
+    ledger.duplicate_report(spark.createDataFrame([], schemas.LOAN_DAILY)).explain()
+    above, exchange, below = capsys.readouterr().out.rpartition("Exchange")
+    assert "Aggregate" in above and exchange and "Aggregate" not in below
+
+
 def test_quarantine_rules(spark):
     rows = [
         ("L1", None, D(2023, 7, 1), 1, 0.0, 0.0, 5.0, 0),
