@@ -1,8 +1,8 @@
 """Monthly scoring of new loans, each month with a model that knows only earlier labels.
 
 Features of a loan are those that were known when it began. They are looked up
-once for all loans. Each month then fits and saves its own model, and replaces
-its own partition of the scores.
+once for all loans. Each month then fits and saves its own model, several months
+at a time, and gets its own partition of the scores.
 """
 
 from __future__ import annotations
@@ -10,7 +10,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -31,6 +34,8 @@ FINANCIALS = [f.name for f in schemas.ENCODED_FINANCIALS.fields
 SOURCES = {"financials_date": FINANCIALS, "attributes_date": ["Age"], "clickstream_date": schemas.FEATURE_COLUMNS}
 INPUTS = [c for date, columns in SOURCES.items() for c in (date, *columns)]
 
+FITS_AT_ONCE = 4  # a fit is a long row of short jobs, and keeps its training rows cached
+
 LOAN = [T.StructField("loan_id", T.StringType()), T.StructField("Customer_ID", T.StringType()),
         T.StructField("snapshot_date", T.DateType())]
 SCORES = T.StructType([*LOAN, T.StructField("score", T.DoubleType())])
@@ -84,24 +89,29 @@ def score_new_loans(spark: SparkSession, silver: DataFrame, tables: Sequence[Dat
     data = loans_with_features(silver, tables, root, dpd, mob)
     labelled = data.where("label IS NOT NULL")
     totals = labelled.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("bad")).collect()
-    raw, trained = os.path.join(root, "raw_scores"), []
-    for month in months:
-        rows = sum(r["n"] for r in totals if r["snapshot_date"] < month)
-        defaults = int(sum(r["bad"] for r in totals if r["snapshot_date"] < month))
-        trained.append((month, rows, defaults))
+    trained = [(month, sum(r["n"] for r in totals if r["snapshot_date"] < month),
+                int(sum(r["bad"] for r in totals if r["snapshot_date"] < month))) for month in months]
+    models = {month: os.path.join(root, "models", month.isoformat()) for month, rows, defaults in trained if 0 < defaults < rows}
+
+    def fit(month: dt.date) -> None:
+        Pipeline(stages=[
+            VectorAssembler(inputCols=INPUTS, outputCol="features"),
+            LogisticRegression(regParam=0.01, maxIter=50),
+        ]).fit(labelled.where(F.col("snapshot_date") < F.lit(month))).save(models[month])
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        pool.map(inheritable_thread_target(spark)(fit), sorted(models, reverse=True), chunksize=1)
+
+    def scored(month: dt.date) -> DataFrame:
         new = data.where(F.col("label").isNull() & (F.col("snapshot_date") == F.lit(month)))
-        if 0 < defaults < rows:
-            fitted = Pipeline(stages=[
-                VectorAssembler(inputCols=INPUTS, outputCol="features"),
-                LogisticRegression(regParam=0.01, maxIter=50),
-            ]).fit(labelled.where(F.col("snapshot_date") < F.lit(month)))
-            path = os.path.join(root, "models", month.isoformat())
-            fitted.save(path)
-            # The saved model is free of its training summary, which tasks can't carry.
-            new = PipelineModel.load(path).transform(new).withColumn("score", vector_to_array("probability")[1])
-        else:
-            new = new.withColumn("score", F.lit(None).cast("double"))
-        stores.write_months(new.select(*SCORES.names), raw, [month])
+        if month not in models:
+            return new.withColumn("score", F.lit(None).cast("double")).select(*SCORES.names)
+        # The saved model is free of its training summary, which tasks can't carry.
+        return PipelineModel.load(models[month]).transform(new).withColumn(
+            "score", vector_to_array("probability")[1]).select(*SCORES.names)
+
+    raw = os.path.join(root, "raw_scores")
+    stores.write_months(reduce(DataFrame.unionByName, map(scored, months)), raw, months)
     trained_rows = spark.createDataFrame(trained, "snapshot_date date, trained_on bigint, trained_defaults bigint")
     ranked = with_ranks(stores.read_store(spark, raw, SCORES)).join(F.broadcast(trained_rows), "snapshot_date")
     store = os.path.join(root, "scores")

@@ -1,8 +1,10 @@
 """Monthly scoring on made-up loans whose borrowers' income tells who defaults."""
 
 import datetime as dt
+import threading
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from riskfold import schemas
@@ -54,3 +56,16 @@ def test_later_and_undated_rows_change_no_earlier_score(scores):
     same = [abs(r.score - second[key].score) < 1e-9 for key, r in first.items() if key[0] == MAR]
     assert len(same) == 5 and all(same)
     assert abs(first[APR, "new0"].score - second[APR, "new0"].score) > 1e-3
+
+
+def test_models_of_two_months_are_fitted_at_once(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    class Waiting(Pipeline):
+        def fit(self, *args):
+            both.wait()
+            return super().fit(*args)
+
+    monkeypatch.setattr(scoring, "Pipeline", Waiting)
+    rows = scoring.score_new_loans(spark, silver(spark), tables(spark, 900), str(tmp_path), [MAR, APR])
+    assert rows.where("score > 0").count() == 10
