@@ -13,7 +13,7 @@ more. Only classes that share a table key are compared, and not all pairs of the
 
 1. In every table each class is compared with one pivot, the least class of its key.
 2. Links form components. A key whose classes all lie in one component is done.
-3. In the other keys, sixteen times as many classes become pivots, and are compared
+3. In the other keys, 64 times as many classes become pivots, and are compared
    with classes of other components, each pair under one key only. This goes on
    until no such key is left.
 
@@ -21,9 +21,12 @@ So two classes that share a key are either compared or already joined through
 others. A group of many near copies costs little more than one comparison for
 each. Before whole texts are compared, pairs are left out whose sizes rule a
 link out, or whose minhashes disagree in more of 64 bits than a linked pair's
-would in one of 10,000 cases. From the second round on, so are texts with too
-many shingles that no other open text has: these stand at the edge of a crowd
-and would otherwise be compared with all of it.
+would in one of 10,000 cases. From the second round on, each open text also has
+a sketch of 1,024 parities, which differ in no more places than two sets have
+shingles apart. It rules out nearly all pairs just under the limit, and never a
+link, so a crowd of such texts costs few comparisons of texts, though its sketches
+are still compared pair by pair. Sets of over 2,048 shingles fill the sketch. Of
+these, texts with too many shingles that no other open text has are left out.
 
 Shingle sets are told apart by 64-bit hashes, of which two are expected to
 collide among some six billion different texts.
@@ -48,7 +51,9 @@ from riskfold.llm.wordcodes import mix
 
 BANDS = 10  # in each of the two collections
 ROWS = 4  # minhashes of a band
-MORE_PIVOTS = 16  # times as many in each round
+MORE_PIVOTS = 64  # times as many in each round
+PARITIES = [f"parity{i}" for i in range(16)]  # columns of 64 bits each
+LONG = 2048  # shingles; parities of larger sets hardly tell them apart
 CHUNK = 1 << 14
 MULTIPLIERS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64), 5) | np.uint64(1)
 
@@ -143,6 +148,36 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return map_batches(both.select("a", "b", "first", "second"), of_batches, "a long, b long")
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of 1,024 places.
+
+    Shingles that two sets share cancel out, so these bits differ in at most as many places as the sets have
+    shingles that only one of them has.
+    """
+    places = len(PARITIES) * 64
+    odd = np.bincount((hashes % np.uint64(places)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _with_parities(texts: DataFrame, width: int) -> DataFrame:
+    """(node, parity0, parity1, ...) per text."""
+
+    def of_batches(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = [parities(np.fromiter(map(xxhash.xxh64_intdigest, shingles(text.as_py(), width)), np.uint64))
+                    for text in batch.column("text")]
+            columns = np.array(rows, np.int64).reshape(-1, len(PARITIES)).T
+            yield pa.RecordBatch.from_arrays([batch.column("node"), *map(pa.array, columns)], ["node", *PARITIES])
+
+    return map_batches(texts, of_batches, ", ".join(f"{name} long" for name in ["node", *PARITIES]))
+
+
+def _few_differences(a: str, b: str, percent: int) -> Column:
+    """Whether the parities of two sets leave it possible that ``percent`` of their shingles are common. Loses no link."""
+    differing = " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in PARITIES)
+    return F.expr(f"{100 + percent}L * ({differing}) <= {100 - percent}L * ({a}.size + {b}.size)")
+
+
 def _own_shingles(texts: DataFrame, width: int) -> DataFrame:
     """(node, own): how many shingles of a text no other one of ``texts`` has, where there are any."""
 
@@ -181,8 +216,10 @@ def _components(signatures: DataFrame, documents: DataFrame, width: int, percent
         if placed.isEmpty():
             return groups
         open_texts = texts.join(placed.select("node").distinct(), "node", "left_semi")
-        placed = placed.drop("bands").join(signatures.select("node", "bands"), "node").join(
-            _own_shingles(open_texts, width), "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+        long_texts = texts.join(placed.where(f"100 * size >= {percent * LONG}").select("node").distinct(), "node", "left_semi")
+        placed = placed.drop("bands", *PARITIES).join(signatures.select("node", "bands"), "node").join(
+            _with_parities(open_texts, width), "node").join(
+            _own_shingles(long_texts, width), "node", "left").withColumn("own", F.expr(f"if(size >= {LONG}, coalesce(own, 0), 0)"))
         placed = saved(placed.where(f"100 * (size - own) >= {percent} * size"), "minhash-open-keys")
         # Nodes are hashes, so those below a share of all values are a fair draw of ``reach`` classes from each key.
         reach *= MORE_PIVOTS
@@ -192,11 +229,11 @@ def _components(signatures: DataFrame, documents: DataFrame, width: int, percent
         first = ", ".join(f"get(array_intersect(slice(a.bands, {i}, {BANDS}), slice(b.bands, {i}, {BANDS})), 0)"
                           for i in (1, BANDS + 1))
         pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-                       & _may_link("a", "b", percent)
+                       & _few_differences("a", "b", percent) & _may_link("a", "b", percent)
                        & F.expr(f"100 * {most} >= {percent} * (a.size + b.size - {most})")
                        & F.expr(f"a.key = xxhash64({first})")).select(  # of all keys that both share, only the first counts
             F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-        links = saved(links.union(_confirmed(pairs, texts, width, percent)), "minhash-links")
+        links = saved(groups.union(_confirmed(pairs, texts, width, percent)).toDF("a", "b"), "minhash-links")
 
 
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from riskfold.llm import minhash
 
 SCHEMA = "doc_id long, text string, node string, key string"  # extra columns clash with results on purpose
@@ -70,5 +72,28 @@ def test_pairs_at_the_threshold_are_linked_by_exact_shares(spark):
     assert found(spark, rows[:2], 3, 89)[1][3] is True
 
 
+def test_a_crowd_of_texts_just_under_the_limit_costs_few_comparisons(spark, monkeypatch):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join(edited(rng, base, 3))) for i in range(600)]  # most pairs share 78 % of their shingles
+    compared, confirmed = [], minhash._confirmed
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    assert found(spark, rows, 3, 85) == expected(rows, 3, 85)
+    assert sum(compared[1:]) < 10 * len(rows), compared
+
+
+def test_parities_differ_in_no_more_places_than_sets_have_shingles_apart():
+    rng = np.random.default_rng(4)
+    for size in (0, 1, 100, 5000):
+        common, a, b = (rng.integers(0, 2**64, n, np.uint64) for n in (size, size // 9, size // 7))
+        differing = minhash.parities(np.concatenate([common, a])) ^ minhash.parities(np.concatenate([b, common]))
+        assert sum(int(x).bit_count() for x in differing.view(np.uint64)) <= len(a) + len(b)
+
+
 def test_an_empty_table_gives_no_groups(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).isEmpty()
